@@ -17,8 +17,6 @@ join stays a shuffle join that adaptive execution can split on skewed cells.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,30 +147,48 @@ def in_region(lat: Column, lon: Column, region: tuple[float, float, float, float
     return ok & lat.between(sw_lat, ne_lat) & lon.between(sw_lon, ne_lon)
 
 
-@dataclass
 class Fence:
     """A materialized fence table with its cell index."""
 
-    shapes: DataFrame
-    index: DataFrame
-    grouped: DataFrame
-    levels: list[int]
-    entries: int
-    base_deg: float = spatial.BASE_CELL_DEG
+    def __init__(self, shapes: DataFrame, base_deg: float = spatial.BASE_CELL_DEG):
+        self.shapes = materialize(shapes)
+        self.index = spatial.CellIndex(self.shapes.select("*", shape_struct().alias("s")), base_deg)
+
+    @property
+    def levels(self) -> list[int]:
+        return self.index.levels
+
+    @property
+    def entries(self) -> int:
+        return self.index.entries
 
     @classmethod
     def from_shapes(cls, shapes: DataFrame, base_deg: float = spatial.BASE_CELL_DEG) -> "Fence":
-        shapes = materialize(shapes)
-        index = spatial.explode_cells(shapes, base_deg).select("level", "cy", "cx", shape_struct().alias("s"))
-        index = materialize(index)
-        entries = index.count()
-        grouped = materialize(index.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("shapes")))
-        return cls(shapes, index, grouped, spatial.levels_of(grouped), entries, base_deg)
+        return cls(shapes, base_deg)
 
     def table(self) -> DataFrame:
         """The fence as a table with the public columns."""
         return self.shapes.select(*FENCE_COLUMNS)
 
+    def containing(
+        self,
+        df: DataFrame,
+        lat: str = "lat",
+        lon: str = "lon",
+        when: Column | None = None,
+        shape_type: str | None = None,
+        out: str = "_shapes",
+    ) -> DataFrame:
+        """Add ``out``: the shapes (of one type, optionally) containing the point."""
+        la, lo = F.col(lat), F.col(lon)
+        df = self.index.candidates(df, la, lo, when, out="_cand")
+
+        def keep(s):
+            c = contains(s, la, lo)
+            return c if shape_type is None else (s["t"] == shape_type) & c
+
+        return df.withColumn(out, F.filter(F.col("_cand"), keep)).drop("_cand")
+
     def flag(
         self,
         df: DataFrame,
@@ -185,51 +201,21 @@ class Fence:
         """Add ``out``: the point is in the region and inside at least one shape.
 
         Rows with ``when`` false (or a null/out-of-region point) get no cell
-        key and skip the join work; their flag is false.
+        key and skip the join work; their flag is false.  Overlapping shapes
+        never duplicate a row.
         """
         la, lo = F.col(lat), F.col(lon)
         ok = in_region(la, lo, region)
         if when is not None:
             ok = ok & F.coalesce(when, F.lit(False))
-        hits = []
-        cols = list(df.columns)
-        for lv in self.levels:
-            cy, cx = spatial.point_cell(la, lo, lv, self.base_deg)
-            ky, kx, ks = f"_fy{lv}", f"_fx{lv}", f"_fs{lv}"
-            df = df.withColumn(ky, F.when(ok, cy)).withColumn(kx, F.when(ok, cx))
-            idx = self.grouped.where(F.col("level") == lv).select(
-                F.col("cy").alias(ky), F.col("cx").alias(kx), F.col("shapes").alias(ks)
-            )
-            df = df.join(spatial.broadcast_if_bounded(idx, self.entries), [ky, kx], "left")
-            hits.append(F.coalesce(F.exists(F.col(ks), lambda s: contains(s, la, lo)), F.lit(False)))
-        flag = ok
-        if hits:
-            anyhit = hits[0]
-            for h in hits[1:]:
-                anyhit = anyhit | h
-            flag = ok & anyhit
-        else:
-            flag = F.lit(False)
-        return df.select(*cols, flag.alias(out))
+        df = self.index.candidates(df, la, lo, ok, out="_cand")
+        hit = F.exists(F.col("_cand"), lambda s: contains(s, la, lo))
+        return df.withColumn(out, ok & hit).drop("_cand")
 
     def matches(self, points: DataFrame, lat: str = "lat", lon: str = "lon", shape_type: str | None = None) -> DataFrame:
-        """One row per (point row, containing shape), with shape fields ``s``."""
-        la, lo = F.col(lat), F.col(lon)
-        ok = la.isNotNull() & lo.isNotNull()
-        idx = self.index if shape_type is None else self.index.where(F.col("s.t") == shape_type)
-        parts = []
-        for lv in self.levels:
-            cy, cx = spatial.point_cell(la, lo, lv, self.base_deg)
-            p = points.where(ok).withColumn("_my", cy).withColumn("_mx", cx)
-            i = idx.where(F.col("level") == lv).select(F.col("cy").alias("_my"), F.col("cx").alias("_mx"), "s")
-            j = p.join(spatial.broadcast_if_bounded(i, self.entries), ["_my", "_mx"]).where(contains(F.col("s"), la, lo))
-            parts.append(j.drop("_my", "_mx"))
-        if not parts:
-            return points.where(F.lit(False)).withColumn("s", F.lit(None))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """One row per (point row, containing shape), with the shape struct ``s``."""
+        inside = self.containing(points, lat, lon, shape_type=shape_type, out="_shapes")
+        return inside.select(*points.columns, F.explode(F.col("_shapes")).alias("s"))
 
 
 def fence_for_map(parsed_all: DataFrame, map_name: str, extension_m: float, base_deg: float = spatial.BASE_CELL_DEG) -> Fence:

@@ -17,8 +17,6 @@ index and small shapes keep tight cells.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,5 +98,76 @@ def circle_index_extent(lat: Column, lon: Column, radius_m: Column, earth_r: flo
     ]
 
 
-def log2_ceil(x: float) -> int:
-    return max(0, math.ceil(math.log2(x))) if x > 1 else 0
+class CellIndex:
+    """Items (structs) indexed by the cells their extents cover.
+
+    ``items`` needs ``ix_min_lat, ix_max_lat, ix_min_lon, ix_max_lon`` and a
+    struct column ``s`` carrying what the predicate needs.  The index is
+    materialized once; its entry count decides broadcasting.
+    """
+
+    def __init__(self, items: DataFrame, base_deg: float = BASE_CELL_DEG):
+        from roadveil.session import materialize
+
+        cells = explode_cells(items, base_deg).select("level", "cy", "cx", "s")
+        cells = materialize(cells)
+        self.base_deg = base_deg
+        self.cells = cells
+        self.entries = cells.count()
+        self.grouped = materialize(cells.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("items")))
+        self.levels = levels_of(self.grouped)
+
+    def candidates(self, df: DataFrame, lat: Column, lon: Column, when: Column | None = None, out: str = "_cand") -> DataFrame:
+        """Add ``out``: the items of every cell the point falls in (one per level).
+
+        Each item sits at exactly one level, so the array holds no duplicate.
+        Rows with a null point, or ``when`` false, get an empty array and no
+        join work.
+        """
+        ok = lat.isNotNull() & lon.isNotNull()
+        if when is not None:
+            ok = ok & F.coalesce(when, F.lit(False))
+        cols = list(df.columns)
+        arrays = []
+        for lv in self.levels:
+            cy, cx = point_cell(lat, lon, lv, self.base_deg)
+            ky, kx, ks = f"_cy{lv}{out}", f"_cx{lv}{out}", f"_cs{lv}{out}"
+            df = df.withColumn(ky, F.when(ok, cy)).withColumn(kx, F.when(ok, cx))
+            idx = self.grouped.where(F.col("level") == lv).select(
+                F.col("cy").alias(ky), F.col("cx").alias(kx), F.col("items").alias(ks)
+            )
+            df = df.join(broadcast_if_bounded(idx, self.entries), [ky, kx], "left")
+            arrays.append(F.coalesce(F.col(ks), F.array().cast(self.grouped.schema["items"].dataType)))
+        if arrays:
+            merged = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
+        else:
+            merged = F.array().cast(self.grouped.schema["items"].dataType)
+        return df.select(*cols, merged.alias(out))
+
+
+def extent_pairs(index: CellIndex, queries: DataFrame) -> DataFrame:
+    """Candidate (query, item) pairs whose extents share a cell.
+
+    ``queries`` has ``ix_*`` extents and a struct ``a``; the output has ``a``,
+    the item ``s`` and the pair keys ``_ka``/``_kb``.  A pair can be found in
+    several cells, so callers apply their exact predicate and then drop
+    duplicate keys.  Each query expands only over the levels present in the
+    index.
+    """
+    parts = []
+    for lv in index.levels:
+        size = index.base_deg * (2.0**lv)
+        q = queries.select(
+            "a",
+            F.explode(F.sequence(F.floor(F.col("ix_min_lat") / size), F.floor(F.col("ix_max_lat") / size))).alias("cy"),
+            F.floor(F.col("ix_min_lon") / size).alias("x0"),
+            F.floor(F.col("ix_max_lon") / size).alias("x1"),
+        ).select("a", "cy", F.explode(F.sequence("x0", "x1")).alias("cx"))
+        cells = index.cells.where(F.col("level") == lv).select("cy", "cx", "s")
+        parts.append(q.join(broadcast_if_bounded(cells, index.entries), ["cy", "cx"]).select("a", "s"))
+    if not parts:
+        return queries.select("a").withColumn("s", F.lit(None)).where(F.lit(False))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("_ka", F.col("a")).withColumn("_kb", F.col("s"))

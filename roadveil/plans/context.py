@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadveil.operators import fence as fence_ops
-from roadveil.operators import messages, policy
+from roadveil.operators import messages, nearby, policy, roads
 from roadveil.sources import shapes
 from roadveil.sources.tables import read_table
 
@@ -23,6 +23,7 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self._fences: dict[tuple[str, float], fence_ops.Fence] = {}
+        self._edge_indexes: dict[tuple[str, float], nearby.EdgeIndex] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -55,6 +56,16 @@ class Inputs:
             self._fences[key] = fence_ops.fence_for_map(self.parsed_map, map_name, extension_m)
         return self._fences[key]
 
+    def resolved_edges(self, map_name: str) -> DataFrame:
+        """Classed edges of one map with end points fixed by first definition."""
+        return roads.resolve_vertices(roads.attach_road_class(shapes.load_edges(self.map_lines(map_name))))
+
+    def edge_index(self, map_name: str, max_m: float) -> nearby.EdgeIndex:
+        key = (map_name, float(max_m))
+        if key not in self._edge_indexes:
+            self._edge_indexes[key] = nearby.EdgeIndex(self.resolved_edges(map_name), max_m)
+        return self._edge_indexes[key]
+
     def path_lists(self) -> DataFrame:
         return self.table("redaction_paths")
 

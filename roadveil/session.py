@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session (tests, a laptop) without that setting gets a
+    fresh folder of its own; a cluster session without it gets None, and
+    jobs that need a shared folder refuse to run.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="roadveil-checkpoints-")
     if d:
-        spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir()
     return d
 
 
@@ -35,6 +46,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
     for k, v in conf.items():
