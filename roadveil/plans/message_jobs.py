@@ -155,3 +155,43 @@ def top_talkers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
         "messages",
         (F.col("messages") / total).alias("share"),
     )
+
+
+# DuckDB statement of dedupe_feed over the stored tables (views named as tables).
+DEDUPE_FEED_SQL = """
+SELECT msg_offset, topic, topic_partition, msg_key, value, kafka_ts
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, topic_partition, msg_offset ORDER BY kafka_ts) AS rn
+  FROM bsm_feed
+) WHERE rn = 1
+"""
+
+# DuckDB statement of resolve_policies: the latest line per key, switches on only for 'ON'.
+RESOLVE_POLICIES_SQL = """
+WITH s AS (
+  SELECT policy_name, substr(setting, 9) AS k, setting_value AS v, line_no
+  FROM privacy_policies WHERE starts_with(setting, 'privacy.')
+), l AS (
+  SELECT policy_name, k, arg_max(v, line_no) AS v FROM s GROUP BY policy_name, k
+), p AS (SELECT DISTINCT policy_name FROM privacy_policies WHERE starts_with(setting, 'privacy.'))
+SELECT p.policy_name,
+  coalesce((SELECT v = 'ON' FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.velocity'), false) AS velocity_on,
+  coalesce((SELECT v = 'ON' FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence'), false) AS geofence_on,
+  coalesce((SELECT v = 'ON' FROM l WHERE l.policy_name = p.policy_name AND k = 'redaction.id'), false) AS id_on,
+  coalesce((SELECT v = 'ON' FROM l WHERE l.policy_name = p.policy_name AND k = 'redaction.size'), false) AS size_on,
+  coalesce((SELECT v = 'ON' FROM l WHERE l.policy_name = p.policy_name AND k = 'redaction.general'), false) AS general_on,
+  coalesce((SELECT v = 'ON' FROM l WHERE l.policy_name = p.policy_name AND k = 'redaction.id.inclusions'), false) AS inclusions_on,
+  coalesce((SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.velocity.min'), 2.2352) AS speed_min,
+  coalesce((SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.velocity.max'), 35.7632) AS speed_max,
+  coalesce((SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence.extension'), 10.0) AS extension_m,
+  (SELECT v FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence.mapfile') AS map_name,
+  (SELECT v FROM l WHERE l.policy_name = p.policy_name AND k = 'redaction.general.list') AS path_list,
+  (SELECT v FROM l WHERE l.policy_name = p.policy_name AND k = 'topic.consumer') AS input_topic,
+  (SELECT v FROM l WHERE l.policy_name = p.policy_name AND k = 'topic.producer') AS output_topic,
+  (SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence.sw.lat') AS sw_lat,
+  (SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence.sw.lon') AS sw_lon,
+  (SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence.ne.lat') AS ne_lat,
+  (SELECT TRY_CAST(v AS DOUBLE) FROM l WHERE l.policy_name = p.policy_name AND k = 'filter.geofence.ne.lon') AS ne_lon,
+  (SELECT string_split(v, ',') FROM l WHERE l.policy_name = p.policy_name AND k = 'redaction.id.included') AS included_ids
+FROM p
+"""

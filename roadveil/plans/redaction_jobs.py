@@ -218,3 +218,32 @@ def read_redaction_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(F.col("path") != "").select(
         "list_name", F.col("line_no").cast("int").alias("line_no"), "path", F.split(F.col("path"), r"\.", -1).alias("segments")
     )
+
+
+# DuckDB statement of read_redaction_paths.
+READ_REDACTION_PATHS_SQL = """
+SELECT list_name, CAST(line_no AS INTEGER) AS line_no, path, string_split(path, '.') AS segments
+FROM redaction_paths WHERE path <> ''
+"""
+
+# DuckDB statement of effective_id_list: per list, the edits after its last clear;
+# an id is on the list when its last add/remove is an add; added_at is the first add
+# after its last remove.
+EFFECTIVE_ID_LIST_SQL = """
+WITH e AS (
+  SELECT *, row_number() OVER (PARTITION BY list_name ORDER BY edited_at, edit_id) AS ord FROM id_watchlist
+), c AS (
+  SELECT list_name, max(ord) AS last_clear FROM e WHERE op = 'clear' GROUP BY list_name
+), a AS (
+  SELECT e.* FROM e LEFT JOIN c USING (list_name)
+  WHERE e.op IN ('add', 'remove') AND e.vehicle_id IS NOT NULL AND (c.last_clear IS NULL OR e.ord > c.last_clear)
+), s AS (
+  SELECT list_name, vehicle_id, arg_max(op, ord) AS last_op,
+         max(CASE WHEN op = 'remove' THEN ord END) AS last_remove
+  FROM a GROUP BY list_name, vehicle_id
+)
+SELECT a.list_name, a.vehicle_id, arg_min(a.edited_at, a.ord) AS added_at
+FROM a JOIN s USING (list_name, vehicle_id)
+WHERE s.last_op = 'add' AND a.op = 'add' AND (s.last_remove IS NULL OR a.ord > s.last_remove)
+GROUP BY a.list_name, a.vehicle_id
+"""
