@@ -44,6 +44,19 @@ DISPOSITIONS = ("success", "speed", "geoposition", "parse", "missing", "other")
 DOC = "doc"
 
 
+def keep_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep the rows where ``cond`` holds, evaluated once per row on computed columns.
+
+    A plain ``where`` on a column computed from the parsed document is pushed
+    down by Catalyst with the column's expression inlined, so the JSON would
+    be parsed again for every reference in the check chain, and below any
+    repartition.  Filtering through a generator (each row yields one or zero
+    rows) keeps the condition on the already computed columns.
+    """
+    one = F.explode(F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", one.alias("_kept")).drop("_kept")
+
+
 def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed document ``doc`` (a variant; NULL when not JSON)."""
     if DOC in df.columns:
@@ -179,4 +192,4 @@ def validate(df: DataFrame, value_col: str = "value") -> DataFrame:
 def decode(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Decoded core values for rows whose value is one JSON object."""
     df = with_document(df, value_col)
-    return df.where(F.col(DOC).isNotNull() & V.is_object(F.col(DOC))).select("*", *decoded_columns())
+    return keep_where(df, F.col(DOC).isNotNull() & V.is_object(F.col(DOC))).select("*", *decoded_columns())

@@ -103,19 +103,19 @@ class CellIndex:
 
     ``items`` needs ``ix_min_lat, ix_max_lat, ix_min_lon, ix_max_lon`` and a
     struct column ``s`` carrying what the predicate needs.  The index is
-    materialized once; its entry count decides broadcasting.
+    built from map data (bounded by the road network, not by the message
+    volume) and cached; one job counts its entries and lists its levels, and
+    the count decides broadcasting.
     """
 
     def __init__(self, items: DataFrame, base_deg: float = BASE_CELL_DEG):
-        from roadveil.session import materialize
-
-        cells = explode_cells(items, base_deg).select("level", "cy", "cx", "s")
-        cells = materialize(cells)
+        cells = explode_cells(items, base_deg).select("level", "cy", "cx", "s").cache()
+        stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("level")).alias("levels")).first()
         self.base_deg = base_deg
         self.cells = cells
-        self.entries = cells.count()
-        self.grouped = materialize(cells.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("items")))
-        self.levels = levels_of(self.grouped)
+        self.entries = stats["n"]
+        self.levels = list(stats["levels"])
+        self.grouped = cells.groupBy("level", "cy", "cx").agg(F.collect_list("s").alias("items")).cache()
 
     def candidates(self, df: DataFrame, lat: Column, lon: Column, when: Column | None = None, out: str = "_cand") -> DataFrame:
         """Add ``out``: the items of every cell the point falls in (one per level).

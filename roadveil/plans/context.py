@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadveil.operators import fence as fence_ops
 from roadveil.operators import messages, nearby, policy, roads
+from roadveil.session import spread
 from roadveil.sources import shapes
 from roadveil.sources.tables import read_table
 
@@ -30,7 +31,7 @@ class Inputs:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return self.table("bsm_feed")
+        return spread(self.table("bsm_feed"))
 
     @cached_property
     def parsed_map(self) -> DataFrame:

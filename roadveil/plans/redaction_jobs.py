@@ -29,7 +29,7 @@ OPT_OUT_LIST = "fleet_opt_out"
 
 def _valid(inp: Inputs) -> DataFrame:
     """Messages that pass validation with all filters off."""
-    return messages.validate(inp.feed).where(F.col("disposition") == "success")
+    return messages.keep_where(messages.validate(inp.feed), F.col("disposition") == "success")
 
 
 def _edited(df: DataFrame, plan: redact.EditPlan, extra: list[Column] | None = None) -> DataFrame:
@@ -175,7 +175,7 @@ def sanitize_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def sanitized(inp: Inputs, pol: Policy, df: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     keep = keep if keep is not None else KEY
     c = classify_with(inp, pol, messages.with_checks(df) if df is not None else None)
-    ok = c.where(F.col("disposition") == "success")
+    ok = messages.keep_where(c, F.col("disposition") == "success")
     ok, listed = with_listed(ok, pol)
     paths = inp.paths(pol.path_list) if pol.general_on and pol.path_list else []
     return ok.select(*keep, published_value(pol, paths, listed=listed).alias("value"))
