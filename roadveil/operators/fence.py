@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from roadveil.functions import geo
 from roadveil.operators import roads, spatial
-from roadveil.session import materialize
 from roadveil.sources import shapes as shp
 
 FENCE_COLUMNS = [
@@ -148,10 +147,14 @@ def in_region(lat: Column, lon: Column, region: tuple[float, float, float, float
 
 
 class Fence:
-    """A materialized fence table with its cell index."""
+    """A fence table with its cell index, both cached for reuse.
+
+    The fence derives from a map (a small, bounded input), so a lost cached
+    block is cheap to recompute from its short lineage.
+    """
 
     def __init__(self, shapes: DataFrame, base_deg: float = spatial.BASE_CELL_DEG):
-        self.shapes = materialize(shapes)
+        self.shapes = shapes.cache()
         self.index = spatial.CellIndex(self.shapes.select("*", shape_struct().alias("s")), base_deg)
 
     @property

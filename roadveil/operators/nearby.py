@@ -22,14 +22,26 @@ class EdgeIndex:
         top = F.least(F.greatest(F.abs(F.col("lat1")), F.abs(F.col("lat2"))) + pad_lat, F.lit(89.9))
         pad_lon = pad_lat / F.cos(F.radians(top))
         way = F.col("way_type") if "way_type" in edges.columns else F.lit(None).cast("string")
-        items = edges.select(
+        padded = edges.select(
+            "*",
             (F.least("lat1", "lat2") - pad_lat).alias("ix_min_lat"),
             (F.greatest("lat1", "lat2") + pad_lat).alias("ix_max_lat"),
             (F.least("lon1", "lon2") - pad_lon).alias("ix_min_lon"),
             (F.greatest("lon1", "lon2") + pad_lon).alias("ix_max_lon"),
+            way.alias("_way"),
+        )
+        items = padded.select(
+            "ix_min_lat",
+            "ix_max_lat",
+            "ix_min_lon",
+            "ix_max_lon",
             F.struct(
+                F.col("ix_min_lat").alias("b0"),
+                F.col("ix_max_lat").alias("b1"),
+                F.col("ix_min_lon").alias("b2"),
+                F.col("ix_max_lon").alias("b3"),
                 F.col("edge_id").alias("edge_id"),
-                way.alias("way_type"),
+                F.col("_way").alias("way_type"),
                 F.col("lat1").alias("lat1"),
                 F.col("lon1").alias("lon1"),
                 F.col("lat2").alias("lat2"),
@@ -42,8 +54,12 @@ class EdgeIndex:
         """Add ``out``: (distance_m, edge_id, way_type) of every edge within the radius."""
         la, lo = F.col(lat), F.col(lon)
         df = self.index.candidates(points, la, lo, out="_cand")
+        # Cheap padded-box test first; exact distances only for edges that pass it.
+        boxed = F.filter(
+            F.col("_cand"), lambda s: (s["b0"] <= la) & (la <= s["b1"]) & (s["b2"] <= lo) & (lo <= s["b3"])
+        )
         with_d = F.transform(
-            F.col("_cand"),
+            boxed,
             lambda s: F.struct(
                 geo.point_segment_m(la, lo, s["lat1"], s["lon1"], s["lat2"], s["lon2"]).alias("distance_m"),
                 s["edge_id"].alias("edge_id"),

@@ -19,12 +19,22 @@ from roadveil.sources import shapes
 from roadveil.sources.tables import read_table
 
 
+# Map-derived tables shared by all jobs of a session: maps are small, static
+# inputs, so each fence and edge index is built once per (folder, map, setting).
+_SHARED: dict[tuple, object] = {}
+
+
+def _shared(key: tuple, build):
+    if key not in _SHARED:
+        _SHARED[key] = build()
+    return _SHARED[key]
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._fences: dict[tuple[str, float], fence_ops.Fence] = {}
-        self._edge_indexes: dict[tuple[str, float], nearby.EdgeIndex] = {}
+        self._key = (spark.sparkContext.applicationId, data_dir)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -35,7 +45,8 @@ class Inputs:
 
     @cached_property
     def parsed_map(self) -> DataFrame:
-        return shapes.parse_shape_lines(self.table("map_lines"))
+        """Parsed shape lines of every map (cached: they feed many map jobs)."""
+        return _shared(self._key + ("parsed",), lambda: shapes.parse_shape_lines(self.table("map_lines")).cache())
 
     def map_lines(self, map_name: str) -> DataFrame:
         return self.parsed_map.where(F.col("map_name") == map_name)
@@ -52,20 +63,20 @@ class Inputs:
         return self.policies[name]
 
     def fence(self, map_name: str, extension_m: float) -> fence_ops.Fence:
-        key = (map_name, float(extension_m))
-        if key not in self._fences:
-            self._fences[key] = fence_ops.fence_for_map(self.parsed_map, map_name, extension_m)
-        return self._fences[key]
+        return _shared(
+            self._key + ("fence", map_name, float(extension_m)),
+            lambda: fence_ops.Fence(fence_ops.build_fence(self.map_lines(map_name), extension_m)),
+        )
 
     def resolved_edges(self, map_name: str) -> DataFrame:
-        """Classed edges of one map with end points fixed by first definition."""
-        return roads.resolve_vertices(roads.attach_road_class(shapes.load_edges(self.map_lines(map_name))))
+        """Classed edges of one map with end points fixed by first definition (cached)."""
+        return _shared(
+            self._key + ("edges", map_name),
+            lambda: roads.resolve_vertices(roads.attach_road_class(shapes.load_edges(self.map_lines(map_name)))).cache(),
+        )
 
     def edge_index(self, map_name: str, max_m: float) -> nearby.EdgeIndex:
-        key = (map_name, float(max_m))
-        if key not in self._edge_indexes:
-            self._edge_indexes[key] = nearby.EdgeIndex(self.resolved_edges(map_name), max_m)
-        return self._edge_indexes[key]
+        return _shared(self._key + ("edge_index", map_name, float(max_m)), lambda: nearby.EdgeIndex(self.resolved_edges(map_name), max_m))
 
     def path_lists(self) -> DataFrame:
         return self.table("redaction_paths")

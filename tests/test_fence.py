@@ -68,3 +68,37 @@ def test_matches_on_overlapping_shapes(spark):
     assert counts[1] == 3
     flagged = {r.id: r.in_fence for r in f.flag(pts, None).collect()}
     assert flagged == {1: True, 2: False, 3: False}
+
+
+def _seg_m(lat, lon, a_lat, a_lon, b_lat, b_lon):
+    dx, dy = b_lon - a_lon, b_lat - a_lat
+    den = dx * dx + dy * dy
+    if den == 0:
+        return 0.0
+    t = max(0.0, min(1.0, ((lon - a_lon) * dx + (lat - a_lat) * dy) / den))
+    c_lat, c_lon = a_lat + t * dy, a_lon + t * dx
+    p1, p2 = math.radians(lat), math.radians(c_lat)
+    dl = math.radians(c_lon) - math.radians(lon)
+    return EARTH_RADIUS_M * math.hypot(dl * math.cos((p1 + p2) / 2), p2 - p1)
+
+
+def test_edges_within_radius_equal_brute_force(spark, sf0001):
+    from roadveil.operators import nearby
+
+    inp = Inputs(spark, sf0001)
+    edges = inp.resolved_edges("state_roads")
+    erows = edges.collect()
+    pts = messages.decode(inp.feed).where("lat is not null and lon is not null")
+    idx = nearby.EdgeIndex(edges, 100.0)
+    got = {}
+    for r in idx.within(pts).collect():
+        got[(r.topic_partition, r.msg_offset)] = sorted((n.edge_id, round(n.distance_m, 6)) for n in r._near)
+    for (tp, off), near in got.items():
+        p = pts.where(f"topic_partition = {tp} and msg_offset = {off}").first()
+        want = sorted(
+            (e.edge_id, round(d, 6))
+            for e in erows
+            for d in [_seg_m(p.lat, p.lon, e.lat1, e.lon1, e.lat2, e.lon2)]
+            if d <= 100.0
+        )
+        assert near == want
