@@ -19,7 +19,7 @@ def is_num(v):
 
 
 def walk(node, segs, d5=1):
-    """Reference walk of one path over parsed JSON (mutates ``node``)."""
+    """Plain-Python walk of one path over parsed JSON (mutates ``node``)."""
     if isinstance(node, list):
         for e in node:
             if isinstance(e, (dict, list)):
@@ -46,7 +46,7 @@ def walk(node, segs, d5=1):
     walk(v, segs[1:], d5)
 
 
-def reference_paths(doc, paths):
+def plain_walk_paths(doc, paths):
     doc = copy.deepcopy(doc)
     for p in paths:
         if p:
@@ -93,9 +93,9 @@ def run_paths(spark, docs, paths):
     return {r.msg_offset: json.loads(r.v) for r in out}
 
 
-def test_paths_match_reference_walk(spark):
+def test_paths_match_plain_walk(spark):
     got = run_paths(spark, [DOC], PATHS)[0]
-    assert got == reference_paths(DOC, PATHS)
+    assert got == plain_walk_paths(DOC, PATHS)
     core = got["payload"]["data"]["value"]["BasicSafetyMessage"]["coreData"]
     assert core["angle"] == 127 and "transmission" not in core and core["brakes"] == {"wheelBrakes": "80"}
     assert core["unknown"] == [1, {"x": None}] and got["metadata"]["extra"] is None
@@ -110,7 +110,7 @@ def test_paths_on_stored_messages(spark, sf0001):
     docs = [json.loads(r.value.split("} trailing")[0] + ("}" if "} trailing" in r.value else "")) for r in valid]
     got = run_paths(spark, docs, paths)
     for i, d in enumerate(docs):
-        assert got[i] == reference_paths(d, paths)
+        assert got[i] == plain_walk_paths(d, paths)
 
 
 def test_scrub_id_and_size(spark):

@@ -86,6 +86,7 @@ def test_trace_edges_match_brute_force(spark):
     import datetime as dt
 
     t0 = dt.datetime(2026, 5, 4)
+    # Made-up survey points: a repeated row, a repeated seq and a null position.
     pts = [
         (1, 7, 0, 40.0, -105.0, t0), (2, 7, 1, 40.001, -105.0, t0 + dt.timedelta(seconds=2)),
         (2, 7, 1, 40.001, -105.0, t0 + dt.timedelta(seconds=2)),
@@ -113,6 +114,7 @@ def test_watchlist_edits(spark):
 
     t = dt.datetime(2026, 5, 4)
     s = dt.timedelta(seconds=1)
+    # Made-up list edits and vehicle ids.
     edits = [
         (1, "L", "add", "A", t), (2, "L", "add", "A", t + s), (3, "L", "add", "B", t), (4, "L", "remove", "B", t + 2 * s),
         (5, "L", "add", "C", t), (6, "L", "clear", None, t + 3 * s), (7, "L", "add", "D", t + 4 * s),
