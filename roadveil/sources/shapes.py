@@ -62,21 +62,39 @@ def parse_shape_lines(lines: DataFrame) -> DataFrame:
     NULL), typed fields of each kind, and ``reason`` (NULL for a valid shape;
     otherwise ``fields``, ``type``, ``id``, ``geometry`` or ``range``).
     """
+    # Staged projections: every split array is computed once as a column
+    # (interpreted higher-order functions get no common-subexpression reuse).
     body = lines.where(F.col("line_no") != 1)
-    f = F.transform(F.split(F.col("line"), ",", -1), _trim)
-    n = F.size(f)
-    typ = f[0]
-    sid = F.get(f, 1)
-    geo = F.get(f, 2)
-    attrs_raw = F.get(f, 3)
-
-    stripped = _trim(F.col("line"))
+    c = F.col
+    body = body.select("*", F.transform(F.split(c("line"), ",", -1), _trim).alias("_f"), _trim(c("line")).alias("_stripped"))
+    body = body.select(
+        "*",
+        F.size(c("_f")).alias("_n"),
+        c("_f")[0].alias("_typ"),
+        F.get(c("_f"), 1).alias("_sid"),
+        F.get(c("_f"), 2).alias("_geo"),
+        F.get(c("_f"), 3).alias("_attrs"),
+    )
+    body = body.select(
+        "*",
+        F.split(c("_geo"), ":", -1).alias("_pts"),
+        F.transform(F.split(c("_geo"), ":", -1), _trim).alias("_gp"),
+        F.split(c("_sid"), "_", -1).alias("_gid"),
+    )
+    body = body.select(
+        "*",
+        F.transform(F.split(F.get(c("_pts"), 0), ";", -1), _trim).alias("_p1"),
+        F.transform(F.split(F.get(c("_pts"), 1), ";", -1), _trim).alias("_p2"),
+    )
+    n = c("_n")
+    typ = c("_typ")
+    sid = c("_sid")
+    attrs_raw = c("_attrs")
+    stripped = c("_stripped")
     bad_fields = (n < 3) | (n > 4) | (stripped == "") | stripped.startswith("#")
 
     # Edge geography: exactly two points "uid;lat;lon".
-    pts = F.split(geo, ":", -1)
-    p1 = F.transform(F.split(F.get(pts, 0), ";", -1), _trim)
-    p2 = F.transform(F.split(F.get(pts, 1), ";", -1), _trim)
+    pts, p1, p2 = c("_pts"), c("_p1"), c("_p2")
     v1_id, lat1, lon1 = _uint(F.get(p1, 0)), _num(F.get(p1, 1)), _num(F.get(p1, 2))
     v2_id, lat2, lon2 = _uint(F.get(p2, 0)), _num(F.get(p2, 1)), _num(F.get(p2, 2))
     edge_geom_ok = (
@@ -94,16 +112,16 @@ def parse_shape_lines(lines: DataFrame) -> DataFrame:
     edge_range_ok = _lat_ok(lat1) & _lon_ok(lon1) & _lat_ok(lat2) & _lon_ok(lon2)
 
     # Circle geography: lat:lon:radius.
-    cp = F.transform(F.split(geo, ":", -1), _trim)
+    cp = c("_gp")
     c_lat, c_lon, c_r = _num(F.get(cp, 0)), _num(F.get(cp, 1)), _num(F.get(cp, 2))
     circle_geom_ok = (F.size(cp) == 3) & c_lat.isNotNull() & c_lon.isNotNull() & c_r.isNotNull() & (c_r >= 0)
     circle_range_ok = _lat_ok(c_lat) & _lon_ok(c_lon)
 
     # Grid id ROW_COL and geography swlat:swlon:nelat:nelon.
-    gid = F.split(sid, "_", -1)
+    gid = c("_gid")
     g_row = F.when(F.size(gid) == 2, _uint(F.get(gid, 0), GRID_INDEX_MAX))
     g_col = F.when(F.size(gid) == 2, _uint(F.get(gid, 1), GRID_INDEX_MAX))
-    gp = F.transform(F.split(geo, ":", -1), _trim)
+    gp = c("_gp")
     g = [_num(F.get(gp, i)) for i in range(4)]
     grid_geom_ok = (F.size(gp) == 4) & g[0].isNotNull() & g[1].isNotNull() & g[2].isNotNull() & g[3].isNotNull()
     grid_range_ok = _lat_ok(g[0]) & _lon_ok(g[1]) & _lat_ok(g[2]) & _lon_ok(g[3])
@@ -143,8 +161,9 @@ def parse_shape_lines(lines: DataFrame) -> DataFrame:
     ).otherwise(F.create_map().cast("map<string,string>"))
     way_id_raw = attributes["way_id"]
 
+    internal = [x for x in body.columns if x.startswith("_")]
     return body.select(
-        "*",
+        *[x for x in body.columns if x not in internal],
         F.when(typ.isin("edge", "circle", "grid") & ~bad_fields, typ).alias("shape_type"),
         reason.alias("reason"),
         shape_id.alias("shape_num"),
