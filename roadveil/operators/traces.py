@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadveil.functions import geo
+from roadveil.operators.messages import keep_where
 from roadveil.operators.ordering import with_line_numbers
 from roadveil.sources.shapes import format_significant
 
@@ -90,7 +91,7 @@ def thin_traces(points: DataFrame, stride: int = 50, keep_last: bool = True) ->
 
 def thin_tracks(decoded: DataFrame, stride: int = 50) -> DataFrame:
     """Every ``stride``-th position of each vehicle's track, ordered by time then record."""
-    d = decoded.where(F.col("vehicle_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    d = keep_where(decoded, F.col("vehicle_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     d = d.dropDuplicates(["topic_partition", "msg_offset"]).select(
         "vehicle_id", "kafka_ts", "topic_partition", "msg_offset", "lat", "lon"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadveil.functions import geo
 from roadveil.operators import fence as fence_ops
-from roadveil.operators import roads, spatial
+from roadveil.operators import messages, roads, spatial
 from roadveil.plans.context import Inputs
 from roadveil.sources import shapes
 
@@ -275,9 +275,7 @@ def edges_touching_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(inp: Inputs) -> DataFrame:
-    from roadveil.operators import messages
-
-    return messages.decode(inp.feed).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return messages.keep_where(messages.decode(inp.feed), F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
 def distance_to_edges(spark: SparkSession, data_dir: str, max_m: float = 100.0) -> DataFrame:
@@ -288,7 +286,7 @@ def distance_to_edges(spark: SparkSession, data_dir: str, max_m: float = 100.0)
 
 def nearest_edge(spark: SparkSession, data_dir: str, max_m: float = 1000.0) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    near = inp.edge_index(ROADS, max_m).nearest(_points(inp)).where(F.col("_nearest").isNotNull())
+    near = messages.keep_where(inp.edge_index(ROADS, max_m).nearest(_points(inp)), F.col("_nearest").isNotNull())
     return near.select(*KEY, "_nearest.edge_id", "_nearest.way_type", "_nearest.distance_m")
 
 

@@ -66,11 +66,11 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_speed_rows(decoded: DataFrame, lo: float, hi: float, retain: bool = True) -> DataFrame:
     """Keep (or, with ``retain=False``, suppress) rows by the speed band."""
     inside = F.coalesce(F.col("speed_mps"), F.lit(0.0)).between(lo, hi)
-    return decoded.where(inside if retain else ~inside)
+    return messages.keep_where(decoded, inside if retain else ~inside)
 
 
 def filter_region_rows(decoded: DataFrame, region) -> DataFrame:
-    return decoded.where(in_region(F.col("lat"), F.col("lon"), region))
+    return messages.keep_where(decoded, in_region(F.col("lat"), F.col("lon"), region))
 
 
 def filter_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,17 +96,17 @@ def geofence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geofence_keep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flagged(Inputs(spark, data_dir)).where("in_fence").select(*DECODED_OUT)
+    return messages.keep_where(_flagged(Inputs(spark, data_dir)), F.col("in_fence")).select(*DECODED_OUT)
 
 
 def geofence_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _flagged(Inputs(spark, data_dir)).where(~F.col("in_fence")).select(*DECODED_OUT)
+    return messages.keep_where(_flagged(Inputs(spark, data_dir)), ~F.col("in_fence")).select(*DECODED_OUT)
 
 
 def _matches(inp: Inputs, shape_type: str) -> DataFrame:
     pol = inp.policy(FULL)
     fence = inp.fence(pol.map_name, pol.extension_m)
-    pts = _decoded(inp).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    pts = messages.keep_where(_decoded(inp), F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return fence.matches(pts, shape_type=shape_type)
 
 
@@ -144,7 +144,7 @@ def top_talkers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     Counting is a partial (map-side) aggregation, so one very busy id costs
     one row per task before the shuffle; the total is a scalar subquery.
     """
-    d = _decoded(Inputs(spark, data_dir)).where(F.col("vehicle_id").isNotNull())
+    d = messages.keep_where(_decoded(Inputs(spark, data_dir)), F.col("vehicle_id").isNotNull())
     counts = d.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("messages"))
     total = counts.select(F.sum("messages")).scalar()
     top = counts.orderBy(F.desc("messages"), F.asc("vehicle_id")).limit(k)

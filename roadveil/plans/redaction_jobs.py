@@ -42,7 +42,7 @@ def scrub_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     doc = F.col(messages.DOC)
     meta = V.member(doc, "metadata")
     ok = V.is_object(doc) & V.is_object(meta) & V.is_boolean(V.member(doc, "metadata", "sanitized"))
-    rows = c.where(ok)
+    rows = messages.keep_where(c, ok)
     plan = redact.EditPlan().mark_objects(redact.META)
     plan.set_if_present(redact.META + ("sanitized",), lambda x: V.json_literal("true"))
     plan.set_if_present(redact.META + ("originIp",), lambda x: V.json_literal('""'))
@@ -123,7 +123,7 @@ def find_field(spark: SparkSession, data_dir: str, names: list[str] | None = Non
     names = names or FIND_NAMES
     df = messages.with_document(Inputs(spark, data_dir).feed)
     doc = F.col(messages.DOC)
-    objs = df.where(doc.isNotNull() & V.is_object(doc))
+    objs = messages.keep_where(df, doc.isNotNull() & V.is_object(doc))
     present = redact.member_names_present(doc, names)
     found = F.filter(
         F.array(*[F.when(p, F.lit(n)) for n, p in zip(names, present)]), lambda x: x.isNotNull()
