@@ -58,11 +58,6 @@ def point_cell(lat: Column, lon: Column, level: int, base_deg: float) -> tuple[C
     return F.floor(lat / F.lit(size)), F.floor(lon / F.lit(size))
 
 
-def levels_of(index: DataFrame) -> list[int]:
-    """Levels present in a (materialized, small) cell index: at most MAX_LEVEL+1 values."""
-    return sorted(r[0] for r in index.select("level").distinct().collect())
-
-
 def broadcast_if_bounded(index: DataFrame, entries: int, limit: int = BROADCAST_MAX_ENTRIES) -> DataFrame:
     """Broadcast the index only when its counted size is under the limit.
 

@@ -209,3 +209,37 @@ def test_top_talkers(spark, sf001):
     assert got == [(i + 1, k, v) for i, (k, v) in enumerate(top)]
     share = {r.vehicle_id: r.share for r in message_jobs.top_talkers(spark, sf001).collect()}
     assert share[top[0][0]] == pytest.approx(top[0][1] / total)
+
+
+def _reach(node, segs):
+    nodes = [node]
+    for seg in segs:
+        flat = []
+        stack = list(nodes)
+        while stack:
+            n = stack.pop()
+            if isinstance(n, list):
+                stack.extend(n)
+            else:
+                flat.append(n)
+        nodes = [n[seg] for n in flat if isinstance(n, dict) and seg in n]
+    return nodes
+
+
+def test_path_coverage(spark, sf0001):
+    inp = Inputs(spark, sf0001)
+    from pyspark.sql import functions as F
+
+    from roadveil.operators import messages
+
+    valid = messages.validate(inp.feed).where(F.col("disposition") == "success").select("value").collect()
+    dec = json.JSONDecoder()
+    docs = [dec.raw_decode(r.value.lstrip())[0] for r in valid]
+    lines = inp.path_lists().where(F.col("path") != "").collect()
+    want = {}
+    for ln in lines:
+        reached = [_reach(d, ln.path.split(".")) for d in docs]
+        scalar = sum(any(not isinstance(x, (dict, list)) for x in r) for r in reached)
+        want[(ln.list_name, ln.line_no)] = (ln.path, scalar, sum(len(r) > 0 for r in reached))
+    got = {(r.list_name, r.line_no): (r.path, r.messages, r.reached) for r in redaction_jobs.path_coverage(spark, sf0001).collect()}
+    assert got == want
