@@ -245,7 +245,7 @@ def read_shape_files(spark: SparkSession, path: str, map_name: str | None = None
     map tiles, small next to the message data, and tiles parallelize across
     files.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"), F.col("value")
     )
     lines = raw.select(
