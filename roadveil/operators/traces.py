@@ -80,7 +80,12 @@ def segment_metrics(points: DataFrame) -> DataFrame:
 
 
 def thin_traces(points: DataFrame, stride: int = 50, keep_last: bool = True) -> DataFrame:
-    """Every ``stride``-th point of each trace from its first, plus (optionally) the last."""
+    """Every ``stride``-th point of each trace from its first, plus (optionally) the last.
+
+    The per-trace bounds (one row per trace) are joined back on the trace id;
+    when one trace holds a large share of the points, adaptive execution
+    splits its side of that join.
+    """
     n = numbered_points(points)
     bounds = n.groupBy("trace_id").agg(F.min("vid").alias("first"), F.max("vid").alias("last"))
     j = n.join(bounds, "trace_id")
@@ -90,7 +95,12 @@ def thin_traces(points: DataFrame, stride: int = 50, keep_last: bool = True) ->
 
 
 def thin_tracks(decoded: DataFrame, stride: int = 50) -> DataFrame:
-    """Every ``stride``-th position of each vehicle's track, ordered by time then record."""
+    """Every ``stride``-th position of each vehicle's track, ordered by time then record.
+
+    The global numbering sorts by (vehicle, time, record), so a busy vehicle
+    spans many range partitions; its first number comes from a keyed
+    aggregation, and adaptive execution splits the hot key in the join back.
+    """
     d = keep_where(decoded, F.col("vehicle_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     d = d.dropDuplicates(["topic_partition", "msg_offset"]).select(
         "vehicle_id", "kafka_ts", "topic_partition", "msg_offset", "lat", "lon"

@@ -19,6 +19,7 @@ def effective_lists(edits: DataFrame) -> DataFrame:
     clears = e.where(F.col("op") == "clear").groupBy("list_name").agg(F.max("ord").alias("last_clear"))
     ops = (
         e.where(F.col("op").isin("add", "remove") & F.col("vehicle_id").isNotNull())
+        # One row per list name: bounded by the number of lists, not by the edits.
         .join(F.broadcast(clears), "list_name", "left")
         .where(F.col("last_clear").isNull() | (F.col("ord") > F.col("last_clear")))
     )
