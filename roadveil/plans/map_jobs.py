@@ -308,3 +308,48 @@ def grid_cell_of_point(spark: SparkSession, data_dir: str, cell_m: float = 10.0)
         F.col("_cand"), lambda s: (s["sw_lat"] <= la) & (la <= s["ne_lat"]) & (s["sw_lon"] <= lo) & (lo <= s["ne_lon"])
     )
     return c.select(*KEY, F.explode(inside).alias("s")).select(*KEY, "s.file_name", "s.line_no", "s.cell_index")
+
+
+# DuckDB statements of load_circles and load_grids: fields split on commas and trimmed of
+# spaces, tabs, CR and LF; decimal numbers only; ranges -84..80 for latitude, (-180, 180) for longitude.
+_SHAPE_FIELDS_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line,
+         list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS f
+  FROM map_lines WHERE map_name = 'rest_areas' AND line_no <> 1
+), g AS (
+  SELECT *, list_transform(string_split(f[3], ':'), lambda x: trim(x, ' ' || chr(9) || chr(13) || chr(10))) AS g
+  FROM l
+  WHERE len(f) IN (3, 4)
+    AND trim(line, ' ' || chr(9) || chr(13) || chr(10)) <> ''
+    AND NOT starts_with(trim(line, ' ' || chr(9) || chr(13) || chr(10)), '#')
+)
+"""
+_NUM = "regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"
+
+LOAD_CIRCLES_SQL = _SHAPE_FIELDS_SQL + f"""
+SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS circle_id,
+       CAST(g[1] AS DOUBLE) AS lat, CAST(g[2] AS DOUBLE) AS lon, CAST(g[3] AS DOUBLE) AS radius_m
+FROM g
+WHERE f[1] = 'circle'
+  AND regexp_full_match(f[2], '[0-9]+') AND TRY_CAST(f[2] AS HUGEINT) <= 9223372036854775807
+  AND len(g) = 3 AND {_NUM.format(x='g[1]')} AND {_NUM.format(x='g[2]')} AND {_NUM.format(x='g[3]')}
+  AND CAST(g[3] AS DOUBLE) >= 0
+  AND CAST(g[1] AS DOUBLE) BETWEEN -84 AND 80
+  AND CAST(g[2] AS DOUBLE) > -180 AND CAST(g[2] AS DOUBLE) < 180
+"""
+
+LOAD_GRIDS_SQL = _SHAPE_FIELDS_SQL + f"""
+SELECT file_name, line_no,
+       CAST(string_split(f[2], '_')[1] AS BIGINT) AS grid_row, CAST(string_split(f[2], '_')[2] AS BIGINT) AS grid_col,
+       CAST(g[1] AS DOUBLE) AS sw_lat, CAST(g[2] AS DOUBLE) AS sw_lon, CAST(g[3] AS DOUBLE) AS ne_lat, CAST(g[4] AS DOUBLE) AS ne_lon
+FROM g
+WHERE f[1] = 'grid'
+  AND regexp_full_match(f[2], '[0-9]+_[0-9]+')
+  AND TRY_CAST(string_split(f[2], '_')[1] AS HUGEINT) <= 4294967295
+  AND TRY_CAST(string_split(f[2], '_')[2] AS HUGEINT) <= 4294967295
+  AND len(g) = 4 AND {_NUM.format(x='g[1]')} AND {_NUM.format(x='g[2]')} AND {_NUM.format(x='g[3]')} AND {_NUM.format(x='g[4]')}
+  AND CAST(g[1] AS DOUBLE) BETWEEN -84 AND 80 AND CAST(g[3] AS DOUBLE) BETWEEN -84 AND 80
+  AND CAST(g[2] AS DOUBLE) > -180 AND CAST(g[2] AS DOUBLE) < 180
+  AND CAST(g[4] AS DOUBLE) > -180 AND CAST(g[4] AS DOUBLE) < 180
+"""

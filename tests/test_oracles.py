@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from roadveil.plans import message_jobs, redaction_jobs, trace_jobs
+from roadveil.plans import map_jobs, message_jobs, redaction_jobs, trace_jobs
 
 CASES = [
     ("dedupe_feed", message_jobs.dedupe_feed, message_jobs.DEDUPE_FEED_SQL),
@@ -13,8 +13,10 @@ CASES = [
     ("read_redaction_paths", redaction_jobs.read_redaction_paths, redaction_jobs.READ_REDACTION_PATHS_SQL),
     ("effective_id_list", redaction_jobs.effective_id_list, redaction_jobs.EFFECTIVE_ID_LIST_SQL),
     ("thin_trajectories", trace_jobs.thin_trajectories, trace_jobs.THIN_TRAJECTORIES_SQL),
+    ("load_circles", map_jobs.load_circles, map_jobs.LOAD_CIRCLES_SQL),
+    ("load_grids", map_jobs.load_grids, map_jobs.LOAD_GRIDS_SQL),
 ]
-TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points"]
+TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points", "map_lines"]
 
 
 def _norm(v):
