@@ -243,3 +243,44 @@ def test_path_coverage(spark, sf0001):
         want[(ln.list_name, ln.line_no)] = (ln.path, scalar, sum(len(r) > 0 for r in reached))
     got = {(r.list_name, r.line_no): (r.path, r.messages, r.reached) for r in redaction_jobs.path_coverage(spark, sf0001).collect()}
     assert got == want
+
+
+def test_resolve_vertices_and_edge_metrics(spark, sf01):
+    import math
+
+    from roadveil.operators import roads
+    from roadveil.sources import shapes
+
+    inp = Inputs(spark, sf01)
+    classed = roads.attach_road_class(shapes.load_edges(inp.map_lines("state_roads"))).collect()
+    first = {}
+    for e in sorted(classed, key=lambda r: (r.file_name, r.line_no)):
+        first.setdefault(e.v1_id, (e.lat1, e.lon1))
+        first.setdefault(e.v2_id, (e.lat2, e.lon2))
+    got = {(r.file_name, r.line_no): r for r in map_jobs.resolve_vertices(spark, sf01).collect()}
+    assert len(got) == len(classed)
+    conflicts = 0
+    for e in classed:
+        r = got[(e.file_name, e.line_no)]
+        assert (r.lat1, r.lon1) == first[e.v1_id] and (r.lat2, r.lon2) == first[e.v2_id]
+        c1 = abs(e.lat1 - first[e.v1_id][0]) > EPS or abs(e.lon1 - first[e.v1_id][1]) > EPS
+        c2 = abs(e.lat2 - first[e.v2_id][0]) > EPS or abs(e.lon2 - first[e.v2_id][1]) > EPS
+        assert (r.conflict1, r.conflict2) == (c1, c2)
+        conflicts += c1 or c2
+    assert conflicts > 0
+
+    R = 6378137.0
+    metrics = {(m.file_name, m.line_no): m for m in map_jobs.edge_metrics(spark, sf01).collect()}
+    for key, r in got.items():
+        p1, p2, l1 = math.radians(r.lat1), math.radians(r.lat2), math.radians(r.lon1)
+        dp, dl = p2 - p1, math.radians(r.lon2) - l1
+        m = metrics[key]
+        assert m.length_m == pytest.approx(R * math.hypot(dl * math.cos((p1 + p2) / 2), dp), rel=1e-12, abs=1e-9)
+        h = 2 * R * math.asin(min(1.0, math.sqrt(math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2)))
+        assert m.haversine_m == pytest.approx(h, rel=1e-12, abs=1e-9)
+        b = (math.degrees(math.atan2(math.sin(dl) * math.cos(p2), math.cos(p1) * math.sin(p2) - math.sin(p1) * math.cos(p2) * math.cos(dl))) + 360) % 360
+        assert m.bearing_deg == pytest.approx(b, abs=1e-9)
+        bx, by = math.cos(p2) * math.cos(dl), math.cos(p2) * math.sin(dl)
+        mid_lat = math.degrees(math.atan2(math.sin(p1) + math.sin(p2), math.sqrt((math.cos(p1) + bx) ** 2 + by ** 2)))
+        mid_lon = (math.degrees(l1 + math.atan2(by, math.cos(p1) + bx)) + 540) % 360 - 180
+        assert (m.mid_lat, m.mid_lon) == (pytest.approx(mid_lat, abs=1e-12), pytest.approx(mid_lon, abs=1e-12))
