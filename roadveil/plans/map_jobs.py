@@ -353,3 +353,47 @@ WHERE f[1] = 'grid'
   AND CAST(g[2] AS DOUBLE) > -180 AND CAST(g[2] AS DOUBLE) < 180
   AND CAST(g[4] AS DOUBLE) > -180 AND CAST(g[4] AS DOUBLE) < 180
 """
+
+
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+_CLASS_LIST = ", ".join(f"'{c}'" for c in roads.ROAD_CLASSES)
+_WIDTHS = " ".join(f"WHEN '{k}' THEN {v}" for k, v in roads.CLASS_WIDTH_M.items())
+_ID = "regexp_full_match({x}, '[0-9]+') AND TRY_CAST({x} AS HUGEINT) <= 9223372036854775807"
+
+# DuckDB statement of attach_road_class over the valid edge lines of the road map: the
+# way_type attribute (last one wins) in lower case when it is a known class, else user_defined.
+ATTACH_ROAD_CLASS_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line, list_transform(string_split(line, ','), lambda x: trim(x, {_WS})) AS f
+  FROM map_lines WHERE map_name = 'state_roads' AND line_no <> 1
+), e AS (
+  SELECT *, string_split(f[3], ':') AS pts FROM l
+  WHERE len(f) IN (3, 4) AND trim(line, {_WS}) <> '' AND NOT starts_with(trim(line, {_WS}), '#')
+    AND f[1] = 'edge' AND {_ID.format(x='f[2]')}
+), p AS (
+  SELECT *, list_transform(string_split(pts[1], ';'), lambda x: trim(x, {_WS})) AS p1,
+            list_transform(string_split(pts[2], ';'), lambda x: trim(x, {_WS})) AS p2
+  FROM e WHERE len(pts) = 2
+), v AS (
+  SELECT * FROM p
+  WHERE len(p1) = 3 AND len(p2) = 3 AND {_ID.format(x='p1[1]')} AND {_ID.format(x='p2[1]')}
+    AND {_NUM.format(x='p1[2]')} AND {_NUM.format(x='p1[3]')} AND {_NUM.format(x='p2[2]')} AND {_NUM.format(x='p2[3]')}
+    AND CAST(p1[1] AS HUGEINT) <> CAST(p2[1] AS HUGEINT)
+    AND CAST(p1[2] AS DOUBLE) BETWEEN -84 AND 80 AND CAST(p2[2] AS DOUBLE) BETWEEN -84 AND 80
+    AND CAST(p1[3] AS DOUBLE) > -180 AND CAST(p1[3] AS DOUBLE) < 180
+    AND CAST(p2[3] AS DOUBLE) > -180 AND CAST(p2[3] AS DOUBLE) < 180
+), a AS (
+  SELECT *, CASE WHEN len(f) = 4 THEN list_filter(
+      list_transform(string_split(f[4], ':'), lambda q: {{'k': trim(split_part(q, '=', 1), {_WS}),
+        'v': CASE WHEN strpos(q, '=') > 0 THEN trim(substr(q, strpos(q, '=') + 1), {_WS}) END}}),
+      lambda t: length(t.k) > 0 AND length(t.v) > 0) ELSE [] END AS attrs
+  FROM v
+), w AS (
+  SELECT *, lower((list_filter(attrs, lambda t: t.k = 'way_type'))[-1].v) AS low FROM a
+), c AS (
+  SELECT *, CASE WHEN low IN ({_CLASS_LIST}) THEN low ELSE 'user_defined' END AS way_type FROM w
+)
+SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS edge_id, way_type,
+       CAST(CASE way_type {_WIDTHS} ELSE {roads.DEFAULT_WIDTH_M} END AS DOUBLE) AS width_m
+FROM c WHERE way_type NOT IN ('pedestrian', 'service')
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("thin_trajectories", trace_jobs.thin_trajectories, trace_jobs.THIN_TRAJECTORIES_SQL),
     ("load_circles", map_jobs.load_circles, map_jobs.LOAD_CIRCLES_SQL),
     ("load_grids", map_jobs.load_grids, map_jobs.LOAD_GRIDS_SQL),
+    ("attach_road_class", map_jobs.attach_road_class, map_jobs.ATTACH_ROAD_CLASS_SQL),
 ]
 TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points", "map_lines"]
 
