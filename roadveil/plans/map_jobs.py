@@ -360,9 +360,9 @@ _CLASS_LIST = ", ".join(f"'{c}'" for c in roads.ROAD_CLASSES)
 _WIDTHS = " ".join(f"WHEN '{k}' THEN {v}" for k, v in roads.CLASS_WIDTH_M.items())
 _ID = "regexp_full_match({x}, '[0-9]+') AND TRY_CAST({x} AS HUGEINT) <= 9223372036854775807"
 
-# DuckDB statement of attach_road_class over the valid edge lines of the road map: the
-# way_type attribute (last one wins) in lower case when it is a known class, else user_defined.
-ATTACH_ROAD_CLASS_SQL = f"""
+# DuckDB steps shared by the edge statements: valid edge lines of the road map with their
+# fields, points and attributes (empty keys or values dropped).
+_EDGE_STEPS_SQL = f"""
 WITH l AS (
   SELECT file_name, line_no, line, list_transform(string_split(line, ','), lambda x: trim(x, {_WS})) AS f
   FROM map_lines WHERE map_name = 'state_roads' AND line_no <> 1
@@ -388,7 +388,13 @@ WITH l AS (
         'v': CASE WHEN strpos(q, '=') > 0 THEN trim(substr(q, strpos(q, '=') + 1), {_WS}) END}}),
       lambda t: length(t.k) > 0 AND length(t.v) > 0) ELSE [] END AS attrs
   FROM v
-), w AS (
+)
+"""
+
+# DuckDB statement of attach_road_class over the valid edge lines of the road map: the
+# way_type attribute (last one wins) in lower case when it is a known class, else user_defined.
+ATTACH_ROAD_CLASS_SQL = _EDGE_STEPS_SQL + f"""
+, w AS (
   SELECT *, lower((list_filter(attrs, lambda t: t.k = 'way_type'))[-1].v) AS low FROM a
 ), c AS (
   SELECT *, CASE WHEN low IN ({_CLASS_LIST}) THEN low ELSE 'user_defined' END AS way_type FROM w
@@ -397,3 +403,25 @@ SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS edge_id, way_type,
        CAST(CASE way_type {_WIDTHS} ELSE {roads.DEFAULT_WIDTH_M} END AS DOUBLE) AS width_m
 FROM c WHERE way_type NOT IN ('pedestrian', 'service')
 """
+
+
+# DuckDB statement of load_edges: a repeated attribute key keeps its last value; way_id only
+# when it is a decimal integer.
+LOAD_EDGES_SQL = _EDGE_STEPS_SQL + """
+, k AS (
+  SELECT *, list_filter(attrs, lambda t, i: NOT list_contains(list_transform(attrs[i + 1:], lambda u: u.k), t.k)) AS kept
+  FROM a
+), m AS (
+  SELECT *, map_from_entries(list_transform(kept, lambda t: {'key': t.k, 'value': t.v})) AS attributes,
+         (list_filter(kept, lambda t: t.k = 'way_type'))[1].v AS way_type_raw,
+         (list_filter(kept, lambda t: t.k = 'way_id'))[1].v AS way_id_raw
+  FROM k
+)
+SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS edge_id,
+       CAST(p1[1] AS BIGINT) AS v1_id, CAST(p1[2] AS DOUBLE) AS lat1, CAST(p1[3] AS DOUBLE) AS lon1,
+       CAST(p2[1] AS BIGINT) AS v2_id, CAST(p2[2] AS DOUBLE) AS lat2, CAST(p2[3] AS DOUBLE) AS lon2,
+       way_type_raw,
+       CASE WHEN regexp_full_match(way_id_raw, '[+-]?[0-9]+') THEN TRY_CAST(way_id_raw AS BIGINT) END AS way_id,
+       attributes
+FROM m
+"""

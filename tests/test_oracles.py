@@ -16,6 +16,7 @@ CASES = [
     ("load_circles", map_jobs.load_circles, map_jobs.LOAD_CIRCLES_SQL),
     ("load_grids", map_jobs.load_grids, map_jobs.LOAD_GRIDS_SQL),
     ("attach_road_class", map_jobs.attach_road_class, map_jobs.ATTACH_ROAD_CLASS_SQL),
+    ("load_edges", map_jobs.load_edges, map_jobs.LOAD_EDGES_SQL),
 ]
 TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points", "map_lines"]
 
@@ -25,6 +26,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
