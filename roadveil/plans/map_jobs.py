@@ -425,3 +425,62 @@ SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS edge_id,
        attributes
 FROM m
 """
+
+
+def _ok(expr: str) -> str:
+    return f"COALESCE({expr}, false)"
+
+
+def _uint_sql(x: str, top: int) -> str:
+    return _ok(f"regexp_full_match({x}, '[0-9]+') AND TRY_CAST({x} AS HUGEINT) <= {top}")
+
+
+def _num_sql(x: str) -> str:
+    return _ok(_NUM.format(x=x))
+
+
+def _lat_sql(x: str) -> str:
+    return f"TRY_CAST({x} AS DOUBLE) BETWEEN -84 AND 80"
+
+
+def _lon_sql(x: str) -> str:
+    return f"(TRY_CAST({x} AS DOUBLE) > -180 AND TRY_CAST({x} AS DOUBLE) < 180)"
+
+
+# DuckDB statement of shape_rejects: every non-header line of every map that is not a
+# valid edge, circle or cell, with the first failing reason.
+SHAPE_REJECTS_SQL = f"""
+WITH l AS (
+  SELECT map_name, file_name, line_no, line, trim(line, {_WS}) AS st,
+         list_transform(string_split(line, ','), lambda x: trim(x, {_WS})) AS f
+  FROM map_lines WHERE line_no <> 1
+), x AS (
+  SELECT *, string_split(f[3], ':') AS pts, list_transform(string_split(f[3], ':'), lambda x: trim(x, {_WS})) AS gp,
+         string_split(f[2], '_') AS gid
+  FROM l
+), y AS (
+  SELECT *, list_transform(string_split(pts[1], ';'), lambda x: trim(x, {_WS})) AS p1,
+            list_transform(string_split(pts[2], ';'), lambda x: trim(x, {_WS})) AS p2
+  FROM x
+), r AS (
+  SELECT *, CASE
+    WHEN len(f) < 3 OR len(f) > 4 OR st = '' OR starts_with(st, '#') THEN 'fields'
+    WHEN f[1] NOT IN ('edge', 'circle', 'grid') THEN 'type'
+    WHEN f[1] = 'grid' AND NOT (len(gid) = 2 AND {_uint_sql('gid[1]', 4294967295)} AND {_uint_sql('gid[2]', 4294967295)}) THEN 'id'
+    WHEN f[1] <> 'grid' AND NOT {_uint_sql('f[2]', 9223372036854775807)} THEN 'id'
+    WHEN f[1] = 'edge' AND NOT (len(pts) = 2 AND len(p1) = 3 AND len(p2) = 3
+        AND {_uint_sql('p1[1]', 9223372036854775807)} AND {_uint_sql('p2[1]', 9223372036854775807)}
+        AND {_num_sql('p1[2]')} AND {_num_sql('p1[3]')} AND {_num_sql('p2[2]')} AND {_num_sql('p2[3]')}
+        AND TRY_CAST(p1[1] AS HUGEINT) <> TRY_CAST(p2[1] AS HUGEINT)) THEN 'geometry'
+    WHEN f[1] = 'circle' AND NOT (len(gp) = 3 AND {_num_sql('gp[1]')} AND {_num_sql('gp[2]')} AND {_num_sql('gp[3]')}
+        AND TRY_CAST(gp[3] AS DOUBLE) >= 0) THEN 'geometry'
+    WHEN f[1] = 'grid' AND NOT (len(gp) = 4 AND {_num_sql('gp[1]')} AND {_num_sql('gp[2]')} AND {_num_sql('gp[3]')}
+        AND {_num_sql('gp[4]')}) THEN 'geometry'
+    WHEN f[1] = 'edge' AND NOT ({_lat_sql('p1[2]')} AND {_lon_sql('p1[3]')} AND {_lat_sql('p2[2]')} AND {_lon_sql('p2[3]')}) THEN 'range'
+    WHEN f[1] = 'circle' AND NOT ({_lat_sql('gp[1]')} AND {_lon_sql('gp[2]')}) THEN 'range'
+    WHEN f[1] = 'grid' AND NOT ({_lat_sql('gp[1]')} AND {_lon_sql('gp[2]')} AND {_lat_sql('gp[3]')} AND {_lon_sql('gp[4]')}) THEN 'range'
+  END AS reason
+  FROM y
+)
+SELECT map_name, file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""

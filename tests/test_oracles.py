@@ -17,6 +17,7 @@ CASES = [
     ("load_grids", map_jobs.load_grids, map_jobs.LOAD_GRIDS_SQL),
     ("attach_road_class", map_jobs.attach_road_class, map_jobs.ATTACH_ROAD_CLASS_SQL),
     ("load_edges", map_jobs.load_edges, map_jobs.LOAD_EDGES_SQL),
+    ("shape_rejects", map_jobs.shape_rejects, map_jobs.SHAPE_REJECTS_SQL),
 ]
 TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points", "map_lines"]
 
