@@ -393,15 +393,58 @@ WITH l AS (
 
 # DuckDB statement of attach_road_class over the valid edge lines of the road map: the
 # way_type attribute (last one wins) in lower case when it is a known class, else user_defined.
-ATTACH_ROAD_CLASS_SQL = _EDGE_STEPS_SQL + f"""
+_CLASSED_SQL = _EDGE_STEPS_SQL + f"""
 , w AS (
   SELECT *, lower((list_filter(attrs, lambda t: t.k = 'way_type'))[-1].v) AS low FROM a
 ), c AS (
   SELECT *, CASE WHEN low IN ({_CLASS_LIST}) THEN low ELSE 'user_defined' END AS way_type FROM w
+), ce AS (
+  SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS edge_id, way_type,
+         CAST(p1[1] AS BIGINT) AS v1_id, CAST(p1[2] AS DOUBLE) AS lat1, CAST(p1[3] AS DOUBLE) AS lon1,
+         CAST(p2[1] AS BIGINT) AS v2_id, CAST(p2[2] AS DOUBLE) AS lat2, CAST(p2[3] AS DOUBLE) AS lon2
+  FROM c WHERE way_type NOT IN ('pedestrian', 'service')
 )
-SELECT file_name, line_no, CAST(f[2] AS BIGINT) AS edge_id, way_type,
+"""
+
+ATTACH_ROAD_CLASS_SQL = _CLASSED_SQL + f"""
+SELECT file_name, line_no, edge_id, way_type,
        CAST(CASE way_type {_WIDTHS} ELSE {roads.DEFAULT_WIDTH_M} END AS DOUBLE) AS width_m
-FROM c WHERE way_type NOT IN ('pedestrian', 'service')
+FROM ce
+"""
+
+# Classed edges with end points fixed by the first definition in (file, line, end) order.
+_RESOLVED_SQL = _CLASSED_SQL + """
+, ends AS (
+  SELECT v1_id AS vid, file_name, line_no, 1 AS e, lat1 AS lat, lon1 AS lon FROM ce
+  UNION ALL
+  SELECT v2_id, file_name, line_no, 2, lat2, lon2 FROM ce
+), fx AS (
+  SELECT vid, arg_min({'lat': lat, 'lon': lon}, {'f': file_name, 'l': line_no, 'e': e}) AS pos FROM ends GROUP BY vid
+), rv AS (
+  SELECT ce.file_name, ce.line_no, ce.edge_id, ce.v1_id, a.pos.lat AS lat1, a.pos.lon AS lon1,
+         ce.v2_id, b.pos.lat AS lat2, b.pos.lon AS lon2,
+         abs(ce.lat1 - a.pos.lat) > 2.220446049250313e-14 OR abs(ce.lon1 - a.pos.lon) > 2.220446049250313e-14 AS conflict1,
+         abs(ce.lat2 - b.pos.lat) > 2.220446049250313e-14 OR abs(ce.lon2 - b.pos.lon) > 2.220446049250313e-14 AS conflict2
+  FROM ce JOIN fx a ON a.vid = ce.v1_id JOIN fx b ON b.vid = ce.v2_id
+)
+"""
+
+# DuckDB statement of resolve_vertices.
+RESOLVE_VERTICES_SQL = _RESOLVED_SQL + """
+SELECT * FROM rv
+"""
+
+# DuckDB statement of vertex_degrees over the resolved edges.
+VERTEX_DEGREES_SQL = _RESOLVED_SQL + """
+, ve AS (
+  SELECT DISTINCT v1_id AS vertex_id, lat1 AS lat, lon1 AS lon, file_name, line_no, edge_id FROM rv
+  UNION
+  SELECT DISTINCT v2_id, lat2, lon2, file_name, line_no, edge_id FROM rv
+)
+SELECT vertex_id, any_value(lat) AS lat, any_value(lon) AS lon, CAST(count(*) AS INTEGER) AS degree,
+       CAST(CASE WHEN count(*) > 2 THEN count(*) - 1 ELSE 0 END AS INTEGER) AS outdegree,
+       list_sort(list(edge_id)) AS edge_ids
+FROM ve GROUP BY vertex_id
 """
 
 

@@ -18,6 +18,8 @@ CASES = [
     ("attach_road_class", map_jobs.attach_road_class, map_jobs.ATTACH_ROAD_CLASS_SQL),
     ("load_edges", map_jobs.load_edges, map_jobs.LOAD_EDGES_SQL),
     ("shape_rejects", map_jobs.shape_rejects, map_jobs.SHAPE_REJECTS_SQL),
+    ("resolve_vertices", map_jobs.resolve_vertices, map_jobs.RESOLVE_VERTICES_SQL),
+    ("vertex_degrees", map_jobs.vertex_degrees, map_jobs.VERTEX_DEGREES_SQL),
 ]
 TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points", "map_lines"]
 
