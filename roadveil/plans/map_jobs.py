@@ -362,10 +362,11 @@ _ID = "regexp_full_match({x}, '[0-9]+') AND TRY_CAST({x} AS HUGEINT) <= 92233720
 
 # DuckDB steps shared by the edge statements: valid edge lines of the road map with their
 # fields, points and attributes (empty keys or values dropped).
-_EDGE_STEPS_SQL = f"""
+def _edge_steps_sql(maps: str) -> str:
+    return f"""
 WITH l AS (
   SELECT file_name, line_no, line, list_transform(string_split(line, ','), lambda x: trim(x, {_WS})) AS f
-  FROM map_lines WHERE map_name = 'state_roads' AND line_no <> 1
+  FROM map_lines WHERE {maps} AND line_no <> 1
 ), e AS (
   SELECT *, string_split(f[3], ':') AS pts FROM l
   WHERE len(f) IN (3, 4) AND trim(line, {_WS}) <> '' AND NOT starts_with(trim(line, {_WS}), '#')
@@ -391,6 +392,9 @@ WITH l AS (
 )
 """
 
+
+_EDGE_STEPS_SQL = _edge_steps_sql("map_name = 'state_roads'")
+
 # DuckDB statement of attach_road_class over the valid edge lines of the road map: the
 # way_type attribute (last one wins) in lower case when it is a known class, else user_defined.
 _CLASSED_SQL = _EDGE_STEPS_SQL + f"""
@@ -527,3 +531,22 @@ WITH l AS (
 )
 SELECT map_name, file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
 """
+
+
+# DuckDB statement of distinct_edges over the edge lines of both road maps.
+DISTINCT_EDGES_SQL = _edge_steps_sql("map_name IN ('state_roads', 'corridor_mix')") + """
+, e2 AS (
+  SELECT CAST(f[2] AS BIGINT) AS edge_id, CAST(p1[2] AS DOUBLE) AS la1, CAST(p1[3] AS DOUBLE) AS lo1,
+         CAST(p2[2] AS DOUBLE) AS la2, CAST(p2[3] AS DOUBLE) AS lo2
+  FROM a
+), o AS (
+  SELECT edge_id,
+         CASE WHEN la1 < la2 OR (la1 = la2 AND lo1 <= lo2) THEN la1 ELSE la2 END AS lat_a,
+         CASE WHEN la1 < la2 OR (la1 = la2 AND lo1 <= lo2) THEN lo1 ELSE lo2 END AS lon_a,
+         CASE WHEN la1 < la2 OR (la1 = la2 AND lo1 <= lo2) THEN la2 ELSE la1 END AS lat_b,
+         CASE WHEN la1 < la2 OR (la1 = la2 AND lo1 <= lo2) THEN lo2 ELSE lo1 END AS lon_b
+  FROM e2
+)
+SELECT lat_a, lon_a, lat_b, lon_b, count(*) AS copies, list_sort(list(DISTINCT edge_id)) AS edge_ids
+FROM o GROUP BY lat_a, lon_a, lat_b, lon_b
+"""

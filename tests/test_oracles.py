@@ -20,6 +20,7 @@ CASES = [
     ("shape_rejects", map_jobs.shape_rejects, map_jobs.SHAPE_REJECTS_SQL),
     ("resolve_vertices", map_jobs.resolve_vertices, map_jobs.RESOLVE_VERTICES_SQL),
     ("vertex_degrees", map_jobs.vertex_degrees, map_jobs.VERTEX_DEGREES_SQL),
+    ("distinct_edges", map_jobs.distinct_edges, map_jobs.DISTINCT_EDGES_SQL),
 ]
 TABLES = ["bsm_feed", "privacy_policies", "redaction_paths", "id_watchlist", "trace_points", "map_lines"]
 
