@@ -284,3 +284,13 @@ def test_resolve_vertices_and_edge_metrics(spark, sf01):
         mid_lat = math.degrees(math.atan2(math.sin(p1) + math.sin(p2), math.sqrt((math.cos(p1) + bx) ** 2 + by ** 2)))
         mid_lon = (math.degrees(l1 + math.atan2(by, math.cos(p1) + bx)) + 540) % 360 - 180
         assert (m.mid_lat, m.mid_lon) == (pytest.approx(mid_lat, abs=1e-12), pytest.approx(mid_lon, abs=1e-12))
+
+
+def test_unit_conversion_is_exact_at_halves(spark):
+    from roadveil.sources import legacy
+
+    # Made-up log line whose values sit at or just below a rounding half after scaling.
+    line = "t,rsu,172,32,-255,1,2,38.123456749999999,-105.12345675,1.05,17.35,359.99375,note"
+    df = spark.createDataFrame([("f", 2, line)], "file_name string, line_no long, line string")
+    r = legacy.ingest_csv_lines(df).first()
+    assert (r.vehicle_id, r.lat_i, r.lon_i, r.elev_i, r.speed_i, r.heading_i) == ("FF", 381234567, -1051234568, 11, 868, 28800)
