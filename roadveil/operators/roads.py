@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadveil.functions import geo
-from roadveil.session import materialize
+from roadveil.operators.components import component_labels
 
 # Known road classes (OpenStreetMap highway values) in their usual order.
 ROAD_CLASSES = (
@@ -180,42 +180,9 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected pieces of the undirected road graph.
-
-    Min-label propagation with pointer jumping: every round a vertex takes
-    the smallest label among itself and its neighbours, then jumps to its
-    label's label.  Roads are long chains, and the jump halves the remaining
-    distance each round, so rounds grow with the logarithm of the diameter.
-    Each round is a join plus an aggregation keyed by vertex id; lineage is
-    cut every round through :func:`roadveil.session.materialize`.  The driver
-    only sees one changed-row count per round.
-    """
-    links = edges.select(F.col("v1_id").alias("a"), F.col("v2_id").alias("b"))
-    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        nb = (
-            both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("m"))
-        )
-        step = labels.join(nb.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "v")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected pieces of the undirected road graph, with their numbers of vertices and edges."""
+    labels = component_labels(edges.select(F.col("v1_id").alias("a"), F.col("v2_id").alias("b")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     edge_counts = (
         edges.join(labels.withColumnRenamed("v", "v1_id"), "v1_id")
