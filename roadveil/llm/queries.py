@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadveil.llm import jaccard, passages, quality
+from roadveil.llm import bpe, jaccard, packing, passages, quality
 from roadveil.sources.tables import read_table
 
 
@@ -23,3 +25,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
     return jaccard.similar_documents(read_table(spark, data_dir, "documents"), words_each=3, similarity=0.9)
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text decoded from them."""
+    coded = bpe.encode_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
