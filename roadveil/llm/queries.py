@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadveil.llm import bpe, jaccard, packing, passages, quality
+from roadveil.llm import bpe, chat, exact, jaccard, packing, passages, quality, urls
 from roadveil.sources.tables import read_table
 
 
@@ -43,3 +43,29 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts and the one of each group that stays."""
+    return exact.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path and verdict by the language sections that hosts keep, then by vocabulary."""
+    allow, block = ("com/", "www.example.com/en/"), ("example.com/en/", "net/es/", "net/fr/")
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), allow, block)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of formatted conversations, read back from the training text and its loss mask."""
+    written = chat.format_conversations(turns).withColumn("text", chat.training_text(F.col("segments"))).withColumn("turns", chat.read_turns(F.col("text")))
+    trained = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.unescape(s["text"]))
+    spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return written.withColumn("trained", F.array_join(trained, "")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
