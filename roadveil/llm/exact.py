@@ -41,7 +41,7 @@ def remember(feed: str, schema: str, state: str, spark) -> DataFrame:
 
 def with_places(docs: DataFrame) -> DataFrame:
     """``docs`` with the file and row that hold each document; rows that come from no file are written to one."""
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("_place")
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("__place")
     try:
         return docs.select("*", place)
     except AnalysisException:
@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None, id_col: str
     spark = docs.sparkSession
     text = normalised(F.col(text_col))
     placed = with_places(docs.select(id_col, text_col)).select(
-        F.struct(F.col(id_col).alias("id"), F.col("_place").alias("place")).alias("document"), text.alias("text"), (F.sha2(text, 256) if digest is None else digest).alias("digest")
+        F.struct(F.col(id_col).alias("id"), F.col("__place").alias("place")).alias("document"), text.alias("text"), (F.sha2(text, 256) if digest is None else digest).alias("digest")
     )
     feed = placed.select("document", "digest", *([] if digest is None else [F.sha2("text", 256).alias("sha256")]))
     path = shared_folder(spark, "digests")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadveil.llm import bpe, chat, exact, jaccard, packing, passages, quality, urls
+from roadveil.llm import bpe, chat, exact, jaccard, packing, passages, quality, surrogates, toxicity, urls
 from roadveil.sources.tables import read_table
 
 
@@ -69,3 +70,16 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out of training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scores = toxicity.toxicity(docs, toxicity.learn(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def private_data_replaced(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data and secrets replaced; without a key, by surrogates of this run alone."""
+    return surrogates.replace_private_data(read_table(spark, data_dir, "documents"), key or secrets.token_hex(32)).select("doc_id", "text")
