@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadveil.llm.storage import stored
+from roadveil.llm.storage import sampled, stored
 from roadveil.llm.wordhash import covered, windows, word_hashes
 
 #: What the forest looks at: square roots of shares among the characters of words.
@@ -139,8 +139,8 @@ def judge_quality(
     """Statistics and verdict of every document.
 
     ``labels (doc_id, quality)`` holds known good (1) and bad (0) documents.
-    The forest grows on the statistics of at most ``sample_rows`` labelled
-    rows, those with the smallest id hash: the good ones and a bad one for
+    The forest grows on the statistics of about ``sample_rows`` labelled
+    rows at most, those with the smallest id hash: the good ones and a bad one for
     every hundred of them, since a crowd of anomalies would hide itself.  The
     rejection score is set on all of these rows; of the good ones at most a
     share ``spare`` may lie above it.  Documents under 10 words, or with more than a fifth of
@@ -150,7 +150,7 @@ def judge_quality(
     """
     measured = stored(measure(docs, id_col, text_col), "statistics")
     known = labels.where("quality is not null").groupBy(F.col("doc_id").alias(id_col)).agg(F.min("quality").alias("quality"))
-    sample = measured.where(~too_short_or_repetitive()).join(known, id_col).orderBy(F.xxhash64(id_col), id_col).select("features", "quality").limit(sample_rows).toPandas()
+    sample = measured.where(~too_short_or_repetitive()).join(sampled(known, id_col, sample_rows), id_col).select("features", "quality").toPandas()
     rows = np.array(sample["features"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     good = sample["quality"].to_numpy() == 1
     few = rows[~good][: max(1, int(good.sum()) // 100)]

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadveil.llm.storage import sampled
+
 #: Lengths of the n-grams, slots they are hashed to, and slots that the classifier may use.
 LENGTHS, SLOTS, USED = (5, 8, 10), 1 << 20, 1500
 #: Bytes of a text that are hashed at once.
@@ -85,13 +87,13 @@ def score(weights: np.ndarray, text: str | None) -> float:
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Weights from ``labels (doc_id, toxic)`` and the texts of a bounded sample of them.
 
-    Of the toxic rows at most ``sample_rows`` are taken and of the others twice
+    Of the toxic rows about ``sample_rows`` are taken at most and of the others twice
     as many, by the hash of the id.  One task fits them; the driver gets the
     weights that are not zero.  Rows with a null label teach nothing.
     """
     known = labels.where("toxic is not null").select(F.col("doc_id").alias(id_col), (F.col("toxic") == 1).alias("toxic"))
     totals = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64(id_col), id_col).limit(n) for kind, n in ((True, sample_rows), (False, 2 * sample_rows))]
+    chosen = [sampled(known.where(F.col("toxic") == kind), id_col, n) for kind, n in ((True, sample_rows), (False, 2 * sample_rows))]
     sample = docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col).select(text_col, "toxic")
 
     def one_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
