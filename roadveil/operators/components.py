@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roadveil.session import materialize
 
+#: Links for each partition of the tables that are kept between rounds.
+ROWS = 250_000
+
 
 def component_labels(links: DataFrame) -> DataFrame:
     """``(v, label)`` for every vertex of ``links (a, b)``; the label is the component's smallest vertex.
@@ -15,10 +18,14 @@ def component_labels(links: DataFrame) -> DataFrame:
     neighbours, then jumps to its label's label.  The jump halves the
     remaining distance, so rounds grow with the logarithm of the longest
     chain.  Labels only ever fall, and the loop ends when none changed.
-    Lineage is cut every round; the driver sees one flag per round.
+    Lineage is cut every round; the driver sees one flag per round.  What is
+    kept between rounds has as many partitions as its rows need, since every
+    round shuffles it again.
     """
     both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.col("v")).alias("label")))
+    parts = 1 + both.count() // ROWS
+    both = both.coalesce(parts)
+    labels = materialize(both.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.col("v")).alias("label")).coalesce(parts))
     while True:
         near = (
             both.join(labels.select(F.col("v").alias("b"), F.col("label").alias("near")), "b")
@@ -27,7 +34,7 @@ def component_labels(links: DataFrame) -> DataFrame:
         )
         step = labels.join(near, "v").select("v", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         jump = step.select(F.col("v").alias("label"), F.col("label").alias("next"))
-        labels = materialize(step.join(jump, "label").select("v", "old", F.least("label", "next").alias("label")))
+        labels = materialize(step.join(jump, "label").select("v", "old", F.least("label", "next").alias("label")).coalesce(parts))
         if labels.where(F.col("label") != F.col("old")).isEmpty():
             return labels.select("v", "label")
         labels = labels.select("v", "label")
