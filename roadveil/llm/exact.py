@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from roadveil.llm.storage import shared_folder, stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keyed state on disk, without disk space reserved ahead for each of many small stores.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+#: Leading digits of a digest that tell most texts without a copy; there are at most 16**5 of them to broadcast.
+PREFIX = 5
 
 
 def normalised(text: Column) -> Column:
@@ -25,9 +31,9 @@ def remember(feed: str, schema: str, state: str, spark) -> DataFrame:
     content, and a count.  The state lies under the path ``state``; a later call with the
     same paths goes on from there.
     """
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
     try:
         (
             spark.readStream.schema(schema).parquet(feed)
@@ -36,7 +42,8 @@ def remember(feed: str, schema: str, state: str, spark) -> DataFrame:
         ).awaitTermination()
         return spark.read.format("statestore").load(state)
     finally:
-        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def with_places(docs: DataFrame) -> DataFrame:
@@ -73,7 +80,9 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None, id_col: str
     groups = state.select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("n"))
 
     hit = stored(groups.where("n > 1").select("digest", "keep"), "hit")
-    members = stored(placed.join(hit, "digest"), "members")
+    prefix = F.substring("digest", 1, PREFIX).alias("prefix")
+    likely = placed.withColumn("prefix", prefix).join(F.broadcast(hit.select(prefix).distinct()), "prefix", "left_semi").drop("prefix")
+    members = stored(likely.join(hit, "digest"), "members")
     is_kept = F.col("document") == F.col("keep")
     originals = members.where(is_kept).select("digest", F.col("text").alias("original"))
     clash = members.where(~is_kept).join(originals, "digest").where("text != original").select("digest").distinct()
