@@ -114,6 +114,10 @@ class EditPlan:
         return _edit_object(doc, self.root, 1)
 
 
+#: Arrays directly inside arrays that an edit, and a search for values, reaches through.
+ARRAY_LEVELS, SEARCH_LEVELS = 2, 6
+
+
 def _bind(x: Column, fn: Callable[[Column], Column]) -> Column:
     """Evaluate ``fn`` on ``x`` with ``x`` referenced once in the plan."""
     return F.transform(F.array(x), fn)[0]
@@ -199,7 +203,7 @@ def _edit_object(x: Column, trie: dict[str, Node], d5: int) -> Column:
 
 
 def _descend(x: Column, trie: dict[str, Node], d5: int = 1) -> Column:
-    """Apply ``trie`` to an object, or to every object of an (array of) array(s)."""
+    """Apply ``trie`` to an object, or to every object of an array, through :data:`ARRAY_LEVELS` arrays inside arrays."""
 
     def wrap(v: Column) -> Column:
         return F.when(V.is_nonempty_array(v), V.as_array(v)).otherwise(F.array(v))
@@ -207,14 +211,12 @@ def _descend(x: Column, trie: dict[str, Node], d5: int = 1) -> Column:
     def unwrap(v: Column, out: Column) -> Column:
         return _bind(out, lambda o: F.when(V.is_nonempty_array(v), F.to_variant_object(o)).otherwise(o[0]))
 
-    def inner(e1: Column) -> Column:
-        out2 = F.transform(
-            wrap(e1),
-            lambda e2: F.when(V.is_object(e2), _edit_object(e2, trie, d5)).otherwise(e2),
-        )
-        return unwrap(e1, out2)
+    def at(v: Column, levels: int) -> Column:
+        if levels == 0:
+            return F.when(V.is_object(v), _edit_object(v, trie, d5)).otherwise(v)
+        return unwrap(v, F.transform(wrap(v), lambda e: at(e, levels - 1)))
 
-    return unwrap(x, F.transform(wrap(x), inner))
+    return at(x, ARRAY_LEVELS)
 
 
 # ---------------------------------------------------------------------------
@@ -334,7 +336,7 @@ def member_names_present(doc: Column, names: list[str]) -> list[Column]:
 
 
 def reached_nodes(doc: Column, segments: list[str]) -> Column:
-    """All values a dotted path reaches, walking arrays (two levels) at every step."""
+    """All values a dotted path reaches, walking arrays inside arrays at every step."""
 
     def expand(nodes: Column) -> Column:
         return F.flatten(
@@ -343,7 +345,7 @@ def reached_nodes(doc: Column, segments: list[str]) -> Column:
 
     nodes = F.array(doc)
     for seg in segments:
-        nodes = expand(expand(nodes))
+        nodes = F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_LEVELS)), nodes, lambda found, _: expand(found))
         nodes = F.filter(F.transform(nodes, lambda n: V.member(n, seg)), lambda n: n.isNotNull())
     return nodes
 

@@ -184,7 +184,7 @@ def sanitized(inp: Inputs, pol: Policy, df: DataFrame | None = None, keep: list[
 def _member_values(text: Column, name: str) -> Column:
     """Raw JSON texts of the values of every member ``name`` in compact JSON."""
     key = re.escape(json.dumps(name))
-    value = r'("(?:[^"\\]|\\.)*"|[^,}\]]*)'
+    value = r'("(?:[^"\\]++|\\.)*+"|[^,}\]]*)'
     return F.regexp_extract_all(text, F.lit("[{,]" + key + ":" + value), 1)
 
 

@@ -28,14 +28,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small, reused table.
+    """Write a reused table to the shared checkpoint folder and cut its lineage.
 
-    With a shared checkpoint folder the table is written there, so a lost
-    executor never forces a recomputation; otherwise it is cached.
+    A lost executor then neither forces a recomputation nor changes the rows.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.cache()
+    if not checkpoint_dir(df.sparkSession):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return df.checkpoint(eager=True)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:

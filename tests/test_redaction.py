@@ -150,3 +150,12 @@ def test_member_search(spark):
     df = messages.with_document(df)
     flags = df.select(*redact.member_names_present(F.col(messages.DOC), ["status", "timeOffset", "lights"])).first()
     assert list(flags) == [True, False, False]
+
+
+def test_values_under_nested_arrays_are_found(spark):
+    """Made-up documents with a member under three and five arrays."""
+    from roadveil.functions import variant as V
+
+    docs = [('{"a":[[[{"t":1}]]]}',), ('{"a":[[[[[{"t":1}]]]],{"t":3}]}',)]
+    df = spark.createDataFrame(docs, "value string").select(V.parse(F.col("value")).alias("doc"))
+    assert [r.n for r in df.select(F.size(redact.reached_nodes(F.col("doc"), ["a", "t"])).alias("n")).collect()] == [1, 2]
