@@ -75,11 +75,13 @@ def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text
             )
 
     index = stored(keyed.mapInArrow(blocks, f"row {row_type}, start int, count int, anchor long, content long"), "blocks")
-    shared = (
+    # Tables of distinct keys are stored, since a join can split a frequent key only if no grouping shares its shuffle.
+    shared = stored(
         index.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
         .where("n > 1")
-        .select("anchor", (F.col("low") == F.col("high")).alias("whole"))
+        .select("anchor", (F.col("low") == F.col("high")).alias("whole")),
+        "shared",
     )
     factors = stored(
         index.select("row", "start", "count", "anchor").join(shared, "anchor")
@@ -104,7 +106,7 @@ def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text
 
     at_edges = factors.where(F.size("edges") > 0).select("row", "edges")
     looked_up = stored(keyed.join(at_edges, "row").mapInArrow(edge_windows, f"row {row_type}, start long, first long, second long"), "edges")
-    again = looked_up.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    again = stored(looked_up.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "again")
     confirmed = looked_up.join(again, ["first", "second"]).groupBy("row").agg(F.collect_set("start").alias("single"))
     spans = factors.select("row", "whole").join(confirmed, "row", "left")
 
