@@ -111,11 +111,14 @@ class EditPlan:
         """The edited document; ``doc`` must be a JSON object (validated)."""
         if not self.root:
             return doc
-        return _edit_object(doc, self.root, 1)
+        text = F.to_json(doc)
+        edited = _edit_object(F.when(_has_nested(text), F.parse_json(_levelled(text))).otherwise(doc), self.root, 1)
+        return _bind(edited, lambda e: F.when(_has_nested(text), F.parse_json(_restored(F.to_json(e)))).otherwise(e))
 
 
-#: Arrays directly inside arrays that an edit, and a search for values, reaches through.
-ARRAY_LEVELS, SEARCH_LEVELS = 2, 6
+#: Elements that stand for the brackets of an array inside an array; texts of the document double the first character.
+MARK = "\ue000"
+OPENED, CLOSED = f'"{MARK}open"', f'"{MARK}close"'
 
 
 def _bind(x: Column, fn: Callable[[Column], Column]) -> Column:
@@ -203,20 +206,39 @@ def _edit_object(x: Column, trie: dict[str, Node], d5: int) -> Column:
 
 
 def _descend(x: Column, trie: dict[str, Node], d5: int = 1) -> Column:
-    """Apply ``trie`` to an object, or to every object of an array, through :data:`ARRAY_LEVELS` arrays inside arrays."""
+    """Apply ``trie`` to an object, or to every object of an array."""
+    edit = lambda v: F.when(V.is_object(v), _edit_object(v, trie, d5)).otherwise(v)
+    elements = F.when(V.is_nonempty_array(x), V.as_array(x)).otherwise(F.array(x))
+    return _bind(F.transform(elements, edit), lambda o: F.when(V.is_nonempty_array(x), F.to_variant_object(o)).otherwise(o[0]))
 
-    def wrap(v: Column) -> Column:
-        return F.when(V.is_nonempty_array(v), V.as_array(v)).otherwise(F.array(v))
 
-    def unwrap(v: Column, out: Column) -> Column:
-        return _bind(out, lambda o: F.when(V.is_nonempty_array(v), F.to_variant_object(o)).otherwise(o[0]))
+def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
-    def at(v: Column, levels: int) -> Column:
-        if levels == 0:
-            return F.when(V.is_object(v), _edit_object(v, trie, d5)).otherwise(v)
-        return unwrap(v, F.transform(wrap(v), lambda e: at(e, levels - 1)))
 
-    return at(x, ARRAY_LEVELS)
+def _has_nested(text: Column) -> Column:
+    """Whether compact JSON may hold an array inside an array; only there does a bracket follow ``[`` or ``,``."""
+    return F.contains(text, F.lit("[[")) | F.contains(text, F.lit(",["))
+
+
+def _levelled(text: Column) -> Column:
+    """Compact JSON with the elements of arrays inside arrays, at any depth, moved up between two marks.
+
+    Escapes hide quotes and brackets in strings first, so what is left of
+    them is structure.  An array is an element, not a member, if ``[`` or ``,``
+    stands before it, and if no ``}`` and no next member follows it.
+    """
+    quoted = F.split(_replaced(text, ("\\\\", "\\u005c"), ('\\"', "\\u0022")), '"', -1)
+    hidden = F.transform(quoted, lambda s, i: F.when(i % 2 == 1, _replaced(s, ("[", "\\u005b"), ("]", "\\u005d"), (MARK, MARK * 2))).otherwise(s))
+    closed = F.regexp_replace(F.array_join(hidden, '"'), r'\](?=\]|,(?!"[^"]*+":))', f",{CLOSED}")
+    return _replaced(F.regexp_replace(closed, r"(?<=[\[,])\[", f"{OPENED},"), (f"{OPENED},,{CLOSED}", f"{OPENED},{CLOSED}"))
+
+
+def _restored(text: Column) -> Column:
+    """Undo :func:`_levelled`."""
+    return _replaced(text, (f"{OPENED},{CLOSED}", "[]"), (f"{OPENED},", "["), (f",{CLOSED}", "]"), (MARK * 2, MARK))
 
 
 # ---------------------------------------------------------------------------
@@ -335,17 +357,17 @@ def member_names_present(doc: Column, names: list[str]) -> list[Column]:
     return out
 
 
-def reached_nodes(doc: Column, segments: list[str]) -> Column:
-    """All values a dotted path reaches, walking arrays inside arrays at every step."""
+def levelled(doc: Column) -> Column:
+    """The document with arrays inside arrays levelled, for :func:`reached_nodes`."""
+    text = F.to_json(doc)
+    return F.when(_has_nested(text), F.parse_json(_levelled(text))).otherwise(doc)
 
-    def expand(nodes: Column) -> Column:
-        return F.flatten(
-            F.transform(nodes, lambda n: F.when(V.is_nonempty_array(n), V.as_array(n)).otherwise(F.array(n)))
-        )
 
+def reached_nodes(doc: Column, segments: list[str]) -> Column:
+    """All values that a dotted path reaches in a :func:`levelled` document, walking arrays at every step."""
     nodes = F.array(doc)
     for seg in segments:
-        nodes = F.aggregate(F.sequence(F.lit(1), F.lit(SEARCH_LEVELS)), nodes, lambda found, _: expand(found))
+        nodes = F.flatten(F.transform(nodes, lambda n: F.when(V.is_nonempty_array(n), V.as_array(n)).otherwise(F.array(n))))
         nodes = F.filter(F.transform(nodes, lambda n: V.member(n, seg)), lambda n: n.isNotNull())
     return nodes
 

@@ -141,8 +141,8 @@ def path_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         inp.path_lists().where(F.col("path") != "").orderBy("list_name", "line_no").select("list_name", "line_no", "path").collect()
     )
-    valid = _valid(inp)
     doc = F.col(messages.DOC)
+    valid = _valid(inp).withColumn(messages.DOC, redact.levelled(doc))
     aggs = []
     for i, r in enumerate(lines):
         nodes = redact.reached_nodes(doc, r["path"].split("."))

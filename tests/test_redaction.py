@@ -158,4 +158,16 @@ def test_values_under_nested_arrays_are_found(spark):
 
     docs = [('{"a":[[[{"t":1}]]]}',), ('{"a":[[[[[{"t":1}]]]],{"t":3}]}',)]
     df = spark.createDataFrame(docs, "value string").select(V.parse(F.col("value")).alias("doc"))
-    assert [r.n for r in df.select(F.size(redact.reached_nodes(F.col("doc"), ["a", "t"])).alias("n")).collect()] == [1, 2]
+    assert [r.n for r in df.select(F.size(redact.reached_nodes(redact.levelled(F.col("doc")), ["a", "t"])).alias("n")).collect()] == [1, 2]
+
+
+def test_paths_reach_through_any_number_of_arrays(spark):
+    """Made-up documents whose objects lie under up to twelve arrays, beside empty arrays, texts with brackets and nulls."""
+    deep = {"t": 1, "keep": "[[,]]\\", "say \"[": ["],[", "\ue000open", []], "n": [[], {}]}
+    docs = [{"a": [[[{"t": 1}]]]}, {"a": [[], [1, [2, [[deep, None], []]], "x"], {"t": 3, "b": [[[{"t": 4}]]]}, [0.5]]}]
+    for _ in range(12):
+        deep = [deep]
+    docs.append({"a": deep})
+    got = run_paths(spark, docs, ["a.t", "a.b.t"])
+    assert got == {i: plain_walk_paths(d, ["a.t", "a.b.t"]) for i, d in enumerate(docs)}
+    assert '"t"' not in json.dumps(got)
