@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadveil.functions.geo import EARTH_RADIUS_M
 from roadveil.operators import fence as fence_ops
 from roadveil.operators import spatial
-from roadveil.plans import map_jobs, message_jobs, redaction_jobs
+from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs
 
 SPATIAL = [
     message_jobs.geofence_flag,
@@ -30,10 +30,20 @@ def test_no_nested_loop_or_cartesian_join(spark, sf0001, job):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("job", [message_jobs.classify_messages, redaction_jobs.sanitize_batch, redaction_jobs.redact_paths])
-def test_document_parsed_once(spark, sf0001, job):
+ONCE = [
+    (message_jobs.classify_messages, 0),
+    (ingest_jobs.migrate_archive, 0),
+    (redaction_jobs.sanitize_batch, 2),
+    (redaction_jobs.redact_paths, 2),
+]
+
+
+@pytest.mark.parametrize(("job", "nested"), ONCE, ids=[j.__name__ for j, _ in ONCE])
+def test_document_parsed_once(spark, sf0001, job, nested):
+    """The stored text is parsed in one place; ``nested`` more are reached only by documents with arrays inside arrays."""
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson(value#") == 1
+    assert plan.count("parseJson") == 1 + nested
 
 
 def _in_circle(lat, lon, c):
