@@ -11,15 +11,31 @@ from roadveil.llm.storage import stored
 
 #: Titles before a name, by the gender they tell.
 FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа", "Mr|Herr|Monsieur|Señor|Sr|Господин"
-NAME = rf"(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?"
+TITLE = rf"(?:(?:{FEMALE}|{MALE}|Dr|Doctor|Doktor|Prof|Professor)(?:\.\s{{0,3}}|\s{{1,3}}))++"
+#: One word of a name, with inner capitals and apostrophes but no ending as in "Smith's".
+PART = r"\p{Lu}(?=['’]?[\p{L}\p{M}])[\p{L}\p{M}]*+(?:['’](?!(?:s|d|m|ll|re|ve)(?!\p{L}))[\p{L}\p{M}]++)*+"
+#: What may stand between those words: initials and small words.
+LINK = r"(?:\p{Lu}\. ?|(?:von|van|der|den|ter|ten|zu|zum|zur|de|da|di|do|du|dos|das|del|della|la|le|al|el|bin|ibn|ben)[ -]|d['’])*+"
+#: Words in capitals after a name that do not belong to it.
+OTHER = r"(?!(?:The|An?|And|Or|But|In|On|At|Of|To|For|By|With|From|Is|Was|Has|Had|He|She|It|They|We|You|I|His|Her|Who|When|As|If)(?!\p{L}))"
+NAME = rf"{TITLE}{LINK}{PART}(?:[ -]{OTHER}{LINK}{PART}){{0,3}}"
 EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
-PHONE = r"(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+#: All eight groups, or fewer around "::"; the latter with a digit, unlike names in program text.
+GROUP, LAST = "[0-9A-Fa-f]{1,4}", rf"(?:{ADDRESS}|[0-9A-Fa-f]{{1,4}})(?![\p{{L}}\p{{N}}:])"
+ADDRESS_6 = rf"(?:{GROUP}:){{6}}(?:{GROUP}:)?{LAST}|(?=[A-Fa-f:]*\d)(?:(?:{GROUP}:){{1,6}}(?::{GROUP}){{0,5}}:{LAST}|::(?:{GROUP}:){{0,6}}{LAST}|(?:{GROUP}:){{1,7}}:(?![\p{{L}}\p{{N}}:]))"
+PHONE = (
+    r"(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}(?!\d)"
+)
 NUMBER = r"\d(?:[ -]?\d){12,18}(?!\d)|\d{3}-\d{2}-\d{4}(?!\d)"
 ACCOUNT = r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])"
 CLOUD_KEY = r"AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
-SECRET = r"""(?i:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}["']?[A-Za-z0-9_/+-]{8,}"""
-PRIVATE = rf"(?<![\p{{L}}\p{{N}}])(?:{SECRET}|{CLOUD_KEY}|{ACCOUNT}|{NAME}|{EMAIL}|{ADDRESS}|{PHONE}|{NUMBER})"
+LABEL = r"""(?i:passw(?:or)?d|passphrase|pwd|token|api[_-]?key|(?:secret|private|access)[_-](?:access[_-])?key|secret)\\?["']?\s{0,3}[=:]\s{0,3}"""
+#: A secret in quotes may hold blanks; one without ends before closing punctuation, the next URL parameter or a tag.
+INNER, CLOSING = r"""[^\s"'.,;:)\]}\\&<>]""", r"""[.,;:)\]}\\&<>]"""
+SECRET = rf"""{LABEL}(?:"[^"\n\\]{{4,200}}+(?=")|'[^'\n\\]{{4,200}}+(?=')|\\?["']?(?=[^\s"']{{8}}){CLOSING}*+{INNER}++(?:(?!&\w++=|</?\w){CLOSING}++{INNER}++)*+)"""
+PRIVATE = rf"(?<![\p{{L}}\p{{N}}])(?:{SECRET}|{CLOUD_KEY}|{ACCOUNT}|{NAME}|{EMAIL}|{ADDRESS_6}|{ADDRESS}|{PHONE}|{NUMBER})"
 
 SOUNDS = {"latin": ("bdfgjklmnprstvzh", "aeiou"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоу")}
 #: Surrogates that had to be derived anew, at most; more of them would mean too short a kind of surrogate.
@@ -78,15 +94,16 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         F.array(_shuffled(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), F.lit(65536), F.lit(65536), digest)),
         lambda x: F.concat_ws(".", *((n / d % 256).cast("int").cast("string") for n in (x["a"], x["b"]) for d in (256, 1))),
     )[0]
-    title = F.regexp_extract(value, rf"^(?:{FEMALE}|{MALE})\.? ", 0)
+    title = F.regexp_extract(value, f"^{TITLE}", 0)
     ending = lambda she, he: F.when(title.rlike(f"^(?:{FEMALE})"), she).otherwise(he)
     name = F.when(value.rlike(r"\p{IsCyrillic}+$"), F.concat(F.initcap(_spoken(own, 10, "cyrillic")), ending("на", "н"))).otherwise(F.concat(F.initcap(_spoken(own, 10)), ending("na", "n")))
-    label = F.regexp_extract(value, r"""^\w+\s*[=:]\s*["']?""", 0)
+    label = F.regexp_extract(value, rf"""^{LABEL}\\?["']?""", 0)
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     return (
-        F.when(value.contains("@"), F.concat(_spoken(own, 6), F.lit("."), F.lpad((_number(F.reverse(own)) % 10**10).cast("string"), 10, "0"), F.lit("@mail.example.com")))
-        .when(label != "", F.concat(label, F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value) - F.length(label))))
+        F.when(label != "", F.concat(label, F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value) - F.length(label))))
+        .when(value.contains("@"), F.concat(_spoken(own, 6), F.lit("."), F.lpad((_number(F.reverse(own)) % 10**10).cast("string"), 10, "0"), F.lit("@mail.example.com")))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(own, 1, 16))))
+        .when(value.contains(":"), F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(own, 1, 24), "(.{4})", ":$1")))
         .when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), address)
         .when(title != "", F.concat(title, name))
         .when(value.rlike("^[A-Z]"), F.concat(F.substring(value, 1, 2), F.upper(F.substring(own, F.lit(1), F.length(value) - 2))))
@@ -119,9 +136,9 @@ def _attempt(value: Column, attempts: dict[str, int]) -> Column:
 def replace_private_data(docs: DataFrame, key: str, text_col: str = "text", shorten: Callable[[Column], Column] = lambda s: s) -> DataFrame:
     """``docs`` with every private value in ``text_col`` replaced.
 
-    Found are e-mail and network addresses, phone, card, account and social
-    security numbers, cloud keys, labelled passwords and tokens, and names after
-    a title.  One value has one surrogate in the whole corpus, and different
+    Found are e-mail and network addresses (IPv4 and IPv6), phone, card, account
+    and social security numbers, cloud keys, labelled passwords and tokens, and
+    names after a title.  One value has one surrogate in the whole corpus, and different
     values have different ones: digits go through a keyed permutation, and all
     distinct values are checked for clashes, which get another attempt.  Texts
     stay in place; only the distinct values are shuffled.  Null and empty texts

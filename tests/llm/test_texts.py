@@ -1,5 +1,7 @@
 """Judging, replacing and formatting texts; all texts, names and secrets here are made up."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,6 +43,25 @@ def test_surrogates_hide_values_and_keep_them_apart(spark):
     assert len({r.text for r in short}) == 60
 
 
+def test_private_values_are_found_in_their_usual_forms(spark):
+    # All values are made up for this test.
+    forms = {
+        "call 212-555-0147 now": "call # now", "call 1 212 555 0147.": "call #.", "call 030 1234567, please": "call #, please",
+        '{"password": "hunter2hunter2", "n": 1}': '{"password": "#", "n": 1}', "password: p@ssw0rd!23.": "password: #.", "'api_key': 'two words'": "'api_key': '#'",
+        "/in?token=abcd.efgh1&page=2": "/in?token=#&page=2", "from fe80::1ff:fe23:4567:890a to": "from # to", "at 2a02:0c98:85a3:0000:0000:8a2e:0370:7334.": "at #.", "[::ffff:10.1.2.3]:80": "[#]:80",
+        "ask Dr. Gregory today": "ask Dr. # today", "ask Prof. Dr. Müller-Lüdenscheidt": "ask Prof. Dr. #", "Mr McDonald's house": "Mr #'s house",
+        "Mrs O'Brien-Smith left": "Mrs # left", "Herr von Neumann spricht": "Herr # spricht", "Mr John F. Kennedy Was": "Mr # Was",
+    }
+    plain = ["at 12:34:56 on 2024-01-15", "std::add and Face::add", "version 1.2.3", "the token was lost", "Is it 100 200 300?"]
+    got = [r.text for r in surrogates.replace_private_data(spark.createDataFrame([(t,) for t in [*forms, *plain]], "text string"), "key").collect()]
+    for (text, kept), new in zip(forms.items(), got, strict=False):
+        before, after = kept.split("#")
+        hidden = text[len(before) : len(text) - len(after)]
+        assert new.startswith(before) and new.endswith(after), (text, new)
+        assert not any(w in new[len(before) : len(new) - len(after)] for w in re.findall(r"\w{4,}", hidden)), (text, new)
+    assert got[len(forms) :] == plain
+
+
 def test_urls():
     vocabulary = urls.Vocabulary()
     assert vocabulary.rejects("http://Casino-x.com/") and vocabulary.rejects("http://free-bets.com")
