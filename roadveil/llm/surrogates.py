@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadveil.llm.storage import stored
 
-#: Titles before a name, by the gender they tell.
-FEMALE, MALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа", "Mr|Herr|Monsieur|Señor|Sr|Господин"
-TITLE = rf"(?:(?:{FEMALE}|{MALE}|Dr|Doctor|Doktor|Prof|Professor)(?:\.\s{{0,3}}|\s{{1,3}}))++"
+#: Titles before a name; they stay in the text.
+TITLE = (
+    r"(?:(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Mr|Herr|Monsieur|Señor|Sr|Господин"
+    r"|Dr|Doctor|Doktor|Prof|Professor)(?:\.\s{0,3}|\s{1,3}))++"
+)
 #: One word of a name, with inner capitals and apostrophes but no ending as in "Smith's".
 PART = r"\p{Lu}(?=['’]?[\p{L}\p{M}])[\p{L}\p{M}]*+(?:['’](?!(?:s|d|m|ll|re|ve)(?!\p{L}))[\p{L}\p{M}]++)*+"
 #: What may stand between those words: initials and small words.
@@ -35,9 +38,13 @@ LABEL = r"""(?i:passw(?:or)?d|passphrase|pwd|token|api[_-]?key|(?:secret|private
 #: A secret in quotes may hold blanks; one without ends before closing punctuation, the next URL parameter or a tag.
 INNER, CLOSING = r"""[^\s"'.,;:)\]}\\&<>]""", r"""[.,;:)\]}\\&<>]"""
 SECRET = rf"""{LABEL}(?:"[^"\n\\]{{4,200}}+(?=")|'[^'\n\\]{{4,200}}+(?=')|\\?["']?(?=[^\s"']{{8}}){CLOSING}*+{INNER}++(?:(?!&\w++=|</?\w){CLOSING}++{INNER}++)*+)"""
-PRIVATE = rf"(?<![\p{{L}}\p{{N}}])(?:{SECRET}|{CLOUD_KEY}|{ACCOUNT}|{NAME}|{EMAIL}|{ADDRESS_6}|{ADDRESS}|{PHONE}|{NUMBER})"
+START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
+UNNAMED = f"{SECRET}|{CLOUD_KEY}|{ACCOUNT}|{EMAIL}|{ADDRESS_6}|{ADDRESS}|{PHONE}|{NUMBER}"
+PRIVATE = f"{START}(?:{UNNAMED}|{NAME})"
 
 SOUNDS = {"latin": ("bdfgjklmnprstvzh", "aeiou"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоу")}
+#: Letters by script, for initials.
+ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþčšžłś", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 #: Surrogates that had to be derived anew, at most; more of them would mean too short a kind of surrogate.
 EXCEPTIONS = 1000
 
@@ -85,8 +92,42 @@ def _spoken(digest: Column, syllables: int, script: str = "latin") -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2 * syllables - 1), F.lit(2)), lambda i: F.concat(pick(consonants, at(i)), pick(vowels, at(i + 1) % len(vowels)))), "")
 
 
+def _other_letter(letter: Column, key: str) -> Column:
+    """Another letter of the same script, a different one for each."""
+    orders = [sorted(x, key=lambda c: sha256(f"{key}\n{c}".encode()).digest()) for x in ALPHABETS]
+    return F.translate(letter, "".join(c for x in orders for c in x), "".join(c for x in orders for c in (*x[1:], x[0])))
+
+
+def _names_pattern(found: Column) -> Column:
+    """The pattern of all spellings of the names that have a title somewhere in ``found``; empty without any."""
+    titled = F.filter(found, lambda v: v.rlike(f"^{NAME}$"))
+    words = F.flatten(F.transform(titled, lambda v: F.regexp_extract_all(F.regexp_replace(v, f"^{TITLE}", ""), F.lit(START + PART), F.lit(0))))
+    spelled = F.flatten(F.transform(F.filter(words, lambda w: F.length(w) > 1), lambda w: F.array(w, F.upper(w), F.initcap(F.lower(w)))))
+    return F.array_join(F.transform(F.array_distinct(spelled), lambda w: F.regexp_replace(w, "['’]", "['’]")), "|")
+
+
+def _identity(value: Column) -> Column:
+    """What all spellings of a value share: a secret without its label, names and e-mail addresses in small letters."""
+    label = F.regexp_extract(value, rf"""^{LABEL}\\?["']?""", 0)
+    return (
+        F.when(label != "", F.concat(F.lit("="), F.substr(value, F.length(label) + 1)))
+        .when(value.contains("@"), F.lower(value))
+        .when(value.rlike(rf"^(?!{CLOUD_KEY})[\p{{L}}\p{{M}}'’]+$"), F.translate(F.lower(value), "’", "'"))
+        .otherwise(value)
+    )
+
+
+def _written(value: Column, identity: Column, new: Column) -> Column:
+    """The surrogate ``new`` as ``value`` is written: after its label, or with a name's capitals."""
+    name = F.when(value == F.upper(value), F.upper(new)).otherwise(F.initcap(new))
+    return F.when(identity.startswith("="), F.concat(F.substr(value, F.lit(1), F.length(value) - F.length(identity) + 1), new)).when(identity.rlike(r"^\p{Ll}[\p{L}\p{M}']*$"), name).otherwise(new)
+
+
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """What stands for ``value``: of the same kind, script, gender and format, and the same wherever it occurs."""
+    """What stands for ``value``, an identity: of the same kind, script and format, and the same wherever it occurs.
+
+    Names ending in "a" have surrogates that do so too; the titles, which stay, tell the gender.
+    """
     digest = lambda text: F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), text).cast("binary"), 256)
     own = digest(value)
     octet = lambda i: F.split(value, r"\.")[i].cast("long")
@@ -94,18 +135,17 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         F.array(_shuffled(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), F.lit(65536), F.lit(65536), digest)),
         lambda x: F.concat_ws(".", *((n / d % 256).cast("int").cast("string") for n in (x["a"], x["b"]) for d in (256, 1))),
     )[0]
-    title = F.regexp_extract(value, f"^{TITLE}", 0)
-    ending = lambda she, he: F.when(title.rlike(f"^(?:{FEMALE})"), she).otherwise(he)
-    name = F.when(value.rlike(r"\p{IsCyrillic}+$"), F.concat(F.initcap(_spoken(own, 10, "cyrillic")), ending("на", "н"))).otherwise(F.concat(F.initcap(_spoken(own, 10)), ending("na", "n")))
-    label = F.regexp_extract(value, rf"""^{LABEL}\\?["']?""", 0)
+    ending = lambda she, he: F.when(value.rlike("[aая]$"), she).otherwise(he)
+    name = F.when(value.rlike(r"^\p{IsCyrillic}"), F.concat(_spoken(own, 8, "cyrillic"), ending("на", "н"))).otherwise(F.concat(_spoken(own, 8), ending("na", "n")))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     return (
-        F.when(label != "", F.concat(label, F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value) - F.length(label))))
+        F.when(value.startswith("="), F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value) - 1))
         .when(value.contains("@"), F.concat(_spoken(own, 6), F.lit("."), F.lpad((_number(F.reverse(own)) % 10**10).cast("string"), 10, "0"), F.lit("@mail.example.com")))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(own, 1, 16))))
         .when(value.contains(":"), F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(own, 1, 24), "(.{4})", ":$1")))
         .when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), address)
-        .when(title != "", F.concat(title, name))
+        .when(value.rlike(r"^\p{Ll}$"), _other_letter(value, key))
+        .when(value.rlike(r"^\p{Ll}"), name)
         .when(value.rlike("^[A-Z]"), F.concat(F.substring(value, 1, 2), F.upper(F.substring(own, F.lit(1), F.length(value) - 2))))
         .otherwise(F.concat(country, _digits(F.substr(value, F.length(country) + 1), digest)))
     )
@@ -113,7 +153,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
 
 def _clashes(found: DataFrame, key: str, bits: Callable[[Column], Column]) -> dict[str, int]:
     """Values whose surrogate another value has already, with the attempt that gives each one of its own."""
-    values = stored(found.select(F.explode("__found").alias("value")).distinct(), "private")
+    values = stored(found.select(F.explode("__identity").alias("value")).distinct(), "private")
     attempts: dict[str, int] = {}
     while True:
         named = values.withColumn("surrogate", bits(surrogate(F.col("value"), key, _attempt(F.col("value"), attempts))))
@@ -138,15 +178,26 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text", shor
 
     Found are e-mail and network addresses (IPv4 and IPv6), phone, card, account
     and social security numbers, cloud keys, labelled passwords and tokens, and
-    names after a title.  One value has one surrogate in the whole corpus, and different
-    values have different ones: digits go through a keyed permutation, and all
-    distinct values are checked for clashes, which get another attempt.  Texts
-    stay in place; only the distinct values are shuffled.  Null and empty texts
-    are returned as they are.  ``shorten`` is applied to surrogates.
+    names after a title.  Each word of such a name is also replaced wherever
+    else the same document has it, with a title or without.  One value has one
+    surrogate in the whole corpus, however it is titled, labelled or
+    capitalised, and different values have different ones: digits go through a
+    keyed permutation, and all distinct values are checked for clashes, which
+    get another attempt.  Texts stay in place; only the distinct values are
+    shuffled.  Null and empty texts are returned as they are.  ``shorten`` is
+    applied to surrogates.
     """
-    found = docs.withColumn("__found", F.regexp_extract_all(text_col, F.lit(PRIVATE), F.lit(0)))
-    attempts = _clashes(found.select("__found"), key, shorten)
-    between = F.split(text_col, PRIVATE, -1)
-    instead = F.transform("__found", lambda v: shorten(surrogate(v, key, _attempt(v, attempts))))
+    names = F.col("__names")
+    with_names = F.concat(F.lit(f"{START}(?:{UNNAMED}|(?:"), names, F.lit(rf"){END}|\p{{Lu}}(?=\. ?{LINK}(?:"), names, F.lit(f"){END}))"))
+    found = (
+        docs.withColumn("__found", F.regexp_extract_all(text_col, F.lit(PRIVATE), F.lit(0)))
+        .withColumn("__names", _names_pattern(F.col("__found")))
+        .withColumn("__pattern", F.when(names != "", with_names).otherwise(F.lit(PRIVATE)))
+        .withColumn("__found", F.when(names != "", F.regexp_extract_all(text_col, F.col("__pattern"), F.lit(0))).otherwise(F.col("__found")))
+        .withColumn("__identity", F.transform("__found", _identity))
+    )
+    attempts = _clashes(found.select("__identity"), key, shorten)
+    between = F.split(text_col, F.col("__pattern"), -1)
+    instead = F.zip_with("__found", "__identity", lambda v, i: _written(v, i, shorten(surrogate(i, key, _attempt(i, attempts)))))
     joined = F.array_join(F.zip_with(between, instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return found.withColumn(text_col, F.when(F.size("__found") > 0, joined).otherwise(F.col(text_col))).drop("__found")
+    return found.withColumn(text_col, F.when(F.size("__found") > 0, joined).otherwise(F.col(text_col))).drop("__found", "__names", "__pattern", "__identity")

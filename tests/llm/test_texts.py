@@ -62,6 +62,28 @@ def test_private_values_are_found_in_their_usual_forms(spark):
     assert got[len(forms) :] == plain
 
 
+def test_all_mentions_of_a_name_have_one_surrogate(spark):
+    # All names and secrets are made up for this test.
+    texts = [
+        "Mr. Smith met Mr Smith. SMITH's dog bit Dr. J. Smith, and J. Smith left Smithfield.",
+        "Anna Smith wrote. Mrs Anna Smith and Mrs Smith are one, Anna said.",
+        "Anna and Smith are not known here",
+        "password=abcd1234efgh and 'token': 'abcd1234efgh'",
+        "Mme O'Neil-Roux, O’Neil",
+    ]
+    got = [r.text for r in surrogates.replace_private_data(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()]
+    smith, anna = re.match(r"Mr\. (\w+) met", got[0])[1], re.match(r"\w+", got[1])[0]
+    initial = re.search(r"Dr\. (\w)\.", got[0])[1]
+    assert initial != "J" and smith != "Smith" and anna != "Anna"
+    assert got[0] == f"Mr. {smith} met Mr {smith}. {smith.upper()}'s dog bit Dr. {initial}. {smith}, and {initial}. {smith} left Smithfield."
+    assert got[1] == f"{anna} {smith} wrote. Mrs {anna} {smith} and Mrs {smith} are one, {anna} said."
+    assert got[2] == texts[2]
+    secret = re.match(r"password=(\w+) and", got[3])[1]
+    assert secret != "abcd1234efgh" and got[3] == f"password={secret} and 'token': '{secret}'"
+    first, second, again = re.fullmatch(r"Mme (\w+)-(\w+), (\w+)", got[4]).groups()
+    assert first == again != second
+
+
 def test_urls():
     vocabulary = urls.Vocabulary()
     assert vocabulary.rejects("http://Casino-x.com/") and vocabulary.rejects("http://free-bets.com")
