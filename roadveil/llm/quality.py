@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from roadveil.llm.storage import sampled, stored
 from roadveil.llm.wordhash import covered, windows, word_hashes
 
-#: What the forest looks at: square roots of shares among the characters of words.
-FEATURES = ["symbols", "capitals", "exclamations"]
-#: Characters added to each text's length before taking shares, so that one capital in a short text means little.
-PAD = 100
+#: What the forest looks at: square roots of shares among characters, lines and words, and the mean word length.
+FEATURES = ["symbols", "capitals", "exclamations", "repeated_lines", "repeated_words", "words_like_the_one_before", "word_length"]
+#: Characters, words and lines added to each text's own before taking shares, so that one capital in a short text means little.
+PAD, PAD_WORDS, PAD_LINES = 100, 20, 5
+#: The share of good documents at either end of a statistic that does not count as its usual range.
+TAIL = 0.001
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -35,7 +37,7 @@ def too_short_or_repetitive() -> Column:
 
 
 def text_statistics(data: bytes) -> tuple[list[int], list[float]]:
-    """The counts of :data:`COUNTS` and the shares of :data:`FEATURES` of one UTF-8 text."""
+    """The counts of :data:`COUNTS` and the :data:`FEATURES` of one UTF-8 text."""
     words = word_hashes(data)
     n = len(words)
     grams = windows(words, 5)
@@ -47,8 +49,10 @@ def text_statistics(data: bytes) -> tuple[list[int], list[float]]:
     bytes_seen = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     count = lambda table: int(bytes_seen[table].sum())
     chars = len(data) - count(BLANKS) - count(INNER)
-    shares = [(count(x) / (chars + PAD)) ** 0.5 for x in (SYMBOLS, CAPITALS, EXCLAMATIONS)]
-    return [n, chars, count(SYMBOLS), n_dup, n_repeat], shares
+    n_same = int((words[1:] == words[:-1]).sum())
+    shares = [count(x) / (chars + PAD) for x in (SYMBOLS, CAPITALS, EXCLAMATIONS)]
+    shares += [n_dup / (len(lines) + PAD_LINES), n_repeat / (n + PAD_WORDS), n_same / (n + PAD_WORDS)]
+    return [n, chars, count(SYMBOLS), n_dup, n_repeat], [*(x**0.5 for x in shares), (chars + PAD) / (n + PAD_WORDS)]
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -67,14 +71,21 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return docs.select(id_col, text_col).mapInArrow(rows, f"`{id_col}` {kind}, {', '.join(f'{c} long' for c in COUNTS)}, features array<double>")
 
 
+def beyond(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How far each value lies outside its range."""
+    return np.maximum(rows - high, 0) + np.maximum(low - rows, 0)
+
+
 class IsolationForest:
     """Trees of random splits; a row that few splits set apart is an anomaly.
 
-    Each tree sees ``sample`` rows and splits to depth ``log2(sample)``.  The
+    Each tree sees ``sample`` rows and splits to depth ``log2(sample)``.  Splits
+    lie anywhere between 0 and ``most``, not only where the sample has values:
+    a tree that saw no symbols still sets apart a row full of them.  The
     tree is stored as a full binary heap, so scoring is a loop over levels.
     """
 
-    def __init__(self, rows: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 7):
+    def __init__(self, rows: np.ndarray, most: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.depth = max(1, int(np.ceil(np.log2(min(sample, max(2, len(rows)))))))
         size = (2 << self.depth) - 1
@@ -83,7 +94,7 @@ class IsolationForest:
         self.length = np.zeros((trees, size))
         for t in range(trees):
             part = rows[rng.choice(len(rows), min(sample, len(rows)), replace=False)] if len(rows) else rows
-            self._grow(t, 0, 0, part, rng)
+            self._grow(t, 0, 0, part, np.zeros(len(most)), most, rng)
         self.usual = max(float(self._left(np.array(min(sample, len(rows))))), 1e-9)
 
     @staticmethod
@@ -92,18 +103,18 @@ class IsolationForest:
         m = np.maximum(n, 2).astype(float)
         return np.where(n > 1, 2 * (np.log(m - 1) + np.euler_gamma) - 2 * (m - 1) / m, 0.0) if np.any(n > 2) else np.where(n > 1, 1.0, 0.0)
 
-    def _grow(self, t: int, node: int, depth: int, rows: np.ndarray, rng: np.random.Generator) -> None:
-        low, high = (rows.min(0), rows.max(0)) if len(rows) else (np.zeros(1), np.zeros(1))
+    def _grow(self, t: int, node: int, depth: int, rows: np.ndarray, low: np.ndarray, high: np.ndarray, rng: np.random.Generator) -> None:
         open_to = np.flatnonzero(high > low)
-        if depth == self.depth or not len(open_to):
+        if depth == self.depth or len(rows) < 2 or not len(open_to):
             self.length[t, node] = depth + float(self._left(np.array(len(rows))))
             self.feature[t, node] = -1
             return
         f = rng.choice(open_to)
         cut = rng.uniform(low[f], high[f])
         self.feature[t, node], self.cut[t, node] = f, cut
-        self._grow(t, 2 * node + 1, depth + 1, rows[rows[:, f] <= cut], rng)
-        self._grow(t, 2 * node + 2, depth + 1, rows[rows[:, f] > cut], rng)
+        at = np.arange(len(low)) == f
+        self._grow(t, 2 * node + 1, depth + 1, rows[rows[:, f] <= cut], low, np.where(at, cut, high), rng)
+        self._grow(t, 2 * node + 2, depth + 1, rows[rows[:, f] > cut], np.where(at, cut, low), high, rng)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Between 0 and 1; higher means fewer splits were needed."""
@@ -139,7 +150,8 @@ def judge_quality(
     """Statistics and verdict of every document.
 
     ``labels (doc_id, quality)`` holds known good (1) and bad (0) documents.
-    The forest grows on the statistics of about ``sample_rows`` labelled
+    The forest looks at how far each statistic lies outside the range that good
+    documents have, and grows on about ``sample_rows`` labelled
     rows at most, those with the smallest id hash: the good ones and a bad one for
     every hundred of them, since a crowd of anomalies would hide itself.  The
     rejection score is set on all of these rows; of the good ones at most a
@@ -154,14 +166,17 @@ def judge_quality(
     rows = np.array(sample["features"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     good = sample["quality"].to_numpy() == 1
     few = rows[~good][: max(1, int(good.sum()) // 100)]
-    forest = IsolationForest(np.concatenate([rows[good], few]))
-    scores = forest.score(rows)
+    ends = measured.select(*(f(F.col("features")[i]) for f in (F.min, F.max) for i in range(len(FEATURES)))).first()
+    least, most = np.array([x or 0 for x in ends], dtype=float).reshape(2, -1)
+    low, high = np.quantile(rows[good], [TAIL, 1 - TAIL], axis=0) if good.any() else (least, most)
+    forest = IsolationForest(beyond(np.concatenate([rows[good], few]), low, high), np.maximum(beyond(least, low, high), beyond(most, low, high)))
+    scores = forest.score(beyond(rows, low, high))
     limit = calibrate(scores[good], scores[~good], spare)
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.array(batch.column("features").to_pylist(), dtype=float).reshape(-1, len(FEATURES))
-            yield batch.drop_columns(["features"]).append_column("anomaly", pa.array(forest.score(x)))
+            yield batch.drop_columns(["features"]).append_column("anomaly", pa.array(forest.score(beyond(x, low, high))))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in measured.schema if f.name != "features")
     return (

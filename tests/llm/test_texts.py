@@ -20,6 +20,23 @@ def test_quality_rejects_symbols_and_keeps_prose(spark):
     assert quality.judge_quality(docs, labels.limit(0)).where("kept").count() == len(good) + len(bad)
 
 
+def test_quality_rejects_repeated_lines_and_stutter(spark):
+    # All texts are made up for this test.
+    rng = np.random.default_rng(3)
+    words = ["river", "stone", "apple", "window", "garden", "letter", "house", "street", "walked", "slowly", "under", "bright"]
+    good = [". ".join(" ".join(rng.choice(words, 9)).capitalize() for _ in range(4)) for _ in range(300)]
+    signs = [" ### ".join(rng.choice(words, 12)) for _ in range(20)]
+    lines = ["\n".join(rng.choice(["Read more", "Log in", "Next page", "Sign up", "Go back", "Share this"], 14)) for _ in range(5)]
+    stutter = [" ".join(w for w in rng.choice(words, 12, replace=False) for _ in range(3)) for _ in range(5)]
+    texts = [*good, *signs, *lines, *stutter]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.where(f"doc_id < {len(good) + len(signs)}").select("doc_id", (F.col("doc_id") < len(good)).cast("int").alias("quality"))
+    got = {r.doc_id: r for r in quality.judge_quality(docs, labels).collect()}
+    assert sum(got[i].kept for i in range(len(good))) >= 0.99 * len(good)
+    assert not any(got[i].kept for i in range(len(good), len(texts)))
+    assert not any(got[i].base_failed for i in range(len(texts) - len(stutter), len(texts)))
+
+
 def test_toxicity_learns_marked_words(spark):
     words = np.random.default_rng(1).choice(["river", "stone", "apple", "window", "garden", "letter"], (200, 30))
     texts = [" ".join(w) + (" you zorgle" if i % 4 == 0 else "") for i, w in enumerate(words)]
