@@ -18,6 +18,8 @@ FEATURES = ["symbols", "capitals", "exclamations", "repeated_lines", "repeated_w
 PAD, PAD_WORDS, PAD_LINES = 100, 20, 5
 #: The share of good documents at either end of a statistic that does not count as its usual range.
 TAIL = 0.001
+#: Scores are compared in steps of one over this.
+STEPS = 10_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -129,17 +131,16 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.feature) / self.usual)
 
 
-def calibrate(good: np.ndarray, bad: np.ndarray, spare: float) -> float:
+def calibrate(at: np.ndarray, good: np.ndarray, bad: np.ndarray, spare: float) -> float:
     """The score above which a row is rejected: at most a share ``spare`` of the good rows lies above it.
 
-    Among such scores the one is taken that separates best.  Without good or
-    bad rows nothing is rejected.
+    ``good`` and ``bad`` are the numbers of rows at each of the rising scores
+    ``at``.  Among such scores the one is taken that separates best.  Without
+    good or bad rows nothing is rejected.
     """
-    if not len(good) or not len(bad):
+    if not good.sum() or not bad.sum():
         return float("inf")
-    at = np.unique(np.concatenate([good, bad]))
-    lost = 1 - np.searchsorted(np.sort(good), at, side="right") / len(good)
-    caught = 1 - np.searchsorted(np.sort(bad), at, side="right") / len(bad)
+    lost, caught = (1 - x.cumsum() / x.sum() for x in (good, bad))
     gain = np.where(lost <= spare, caught - lost, -1)
     return float(at[np.argmax(gain)]) if gain.max() > 0 else float("inf")
 
@@ -154,7 +155,7 @@ def judge_quality(
     documents have, and grows on about ``sample_rows`` labelled
     rows at most, those with the smallest id hash: the good ones and a bad one for
     every hundred of them, since a crowd of anomalies would hide itself.  The
-    rejection score is set on all of these rows; of the good ones at most a
+    rejection score is set on all labelled rows; of the good ones at most a
     share ``spare`` may lie above it.  Documents under 10 words, or with more than a fifth of
     their words in repeated 5-word windows, fail outright.  A null text counts
     as empty and so fails; rows with a null or repeated id are judged by their
@@ -170,8 +171,6 @@ def judge_quality(
     least, most = np.array([x or 0 for x in ends], dtype=float).reshape(2, -1)
     low, high = np.quantile(rows[good], [TAIL, 1 - TAIL], axis=0) if good.any() else (least, most)
     forest = IsolationForest(beyond(np.concatenate([rows[good], few]), low, high), np.maximum(beyond(least, low, high), beyond(most, low, high)))
-    scores = forest.score(beyond(rows, low, high))
-    limit = calibrate(scores[good], scores[~good], spare)
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +178,9 @@ def judge_quality(
             yield batch.drop_columns(["features"]).append_column("anomaly", pa.array(forest.score(beyond(x, low, high))))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in measured.schema if f.name != "features")
-    return (
-        measured.mapInArrow(verdicts, f"{fields}, anomaly double")
-        .withColumn("base_failed", too_short_or_repetitive())
-        .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= F.lit(limit)))
-    )
+    scored = stored(measured.mapInArrow(verdicts, f"{fields}, anomaly double"), "scores").withColumn("base_failed", too_short_or_repetitive())
+    step = F.ceil(F.col("anomaly") * STEPS)
+    labelled = scored.where("not base_failed").select(id_col, step.alias("step")).join(known, id_col)
+    counts = labelled.groupBy("step").agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")).orderBy("step").toPandas()
+    limit = calibrate(*(counts[c].to_numpy() for c in ("step", "good", "bad")), spare)
+    return scored.withColumn("kept", ~F.col("base_failed") & (step <= F.lit(limit)))

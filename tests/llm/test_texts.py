@@ -37,6 +37,16 @@ def test_quality_rejects_repeated_lines_and_stutter(spark):
     assert not any(got[i].base_failed for i in range(len(texts) - len(stutter), len(texts)))
 
 
+def test_rejection_score_counts_all_labelled_rows(spark, monkeypatch):
+    # The texts are made up for this test.
+    seen = []
+    monkeypatch.setattr(quality, "calibrate", lambda at, good, bad, spare: seen.append((good.sum(), bad.sum())) or float("inf"))
+    texts = [f"river {i} stone apple window garden letter house street bridge meadow" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    quality.judge_quality(docs, docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality")), sample_rows=50)
+    assert seen == [(300, 100)]
+
+
 def test_toxicity_learns_marked_words(spark):
     words = np.random.default_rng(1).choice(["river", "stone", "apple", "window", "garden", "letter"], (200, 30))
     texts = [" ".join(w) + (" you zorgle" if i % 4 == 0 else "") for i, w in enumerate(words)]
