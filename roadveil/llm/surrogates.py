@@ -45,6 +45,8 @@ PRIVATE = f"{START}(?:{UNNAMED}|{NAME})"
 SOUNDS = {"latin": ("bdfgjklmnprstvzh", "aeiou"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоу")}
 #: Letters by script, for initials.
 ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþčšžłś", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
+#: Digits of a secret's surrogate, at least: shorter ones would clash in a large corpus.
+SHORTEST = 16
 #: Surrogates that had to be derived anew, at most; more of them would mean too short a kind of surrogate.
 EXCEPTIONS = 1000
 
@@ -139,7 +141,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     name = F.when(value.rlike(r"^\p{IsCyrillic}"), F.concat(_spoken(own, 8, "cyrillic"), ending("на", "н"))).otherwise(F.concat(_spoken(own, 8), ending("na", "n")))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     return (
-        F.when(value.startswith("="), F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value) - 1))
+        F.when(value.startswith("="), F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.greatest(F.length(value) - 1, F.lit(SHORTEST))))
         .when(value.contains("@"), F.concat(_spoken(own, 6), F.lit("."), F.lpad((_number(F.reverse(own)) % 10**10).cast("string"), 10, "0"), F.lit("@mail.example.com")))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(own, 1, 16))))
         .when(value.contains(":"), F.concat(F.lit("2001:db8"), F.regexp_replace(F.substring(own, 1, 24), "(.{4})", ":$1")))

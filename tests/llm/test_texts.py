@@ -111,6 +111,12 @@ def test_all_mentions_of_a_name_have_one_surrogate(spark):
     assert first == again != second
 
 
+def test_many_short_secrets_stay_apart(spark):
+    # The secrets are made up for this test.
+    docs = spark.range(40_000).selectExpr("""concat('token="', lpad(conv(id, 10, 36), 4, '0'), '"') as text""")
+    assert surrogates.replace_private_data(docs, "key").distinct().count() == 40_000
+
+
 def test_urls():
     vocabulary = urls.Vocabulary()
     assert vocabulary.rejects("http://Casino-x.com/") and vocabulary.rejects("http://free-bets.com")
