@@ -126,3 +126,12 @@ def test_watchlist_edits(spark):
 
     got = {(r.list_name, r.vehicle_id): r.added_at for r in watchlist.effective_lists(df).collect()}
     assert got == {("L", "D"): t + 6 * s, ("L", " d"): t + 6 * s, ("N", "Z"): t}
+
+
+def test_csv_lines_with_wide_numbers_stay(spark):
+    from roadveil.sources.legacy import ingest_csv_lines
+
+    # The log lines are made up for this test.
+    lines = [(str(i), i, f"a,b,c,d,12,1,2,40.5,-83.1,{elev},{speed},90") for i, (elev, speed) in enumerate([("250.5", "10"), ("123456789012.5", "10"), ("1", "9" * 40), ("x", "1")])]
+    got = {r.line_no: (r.elev_i, r.speed_i, r.heading_i) for r in ingest_csv_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string")).collect()}
+    assert got == {0: (2505, 500, 7200), 1: (None, 500, 7200), 2: (10, None, 7200)}
