@@ -18,7 +18,7 @@ from roadveil.operators.components import component_labels
 BITS, LEAF = 4096, 32
 #: Chance that a linked pair shares no bucket.
 MISS = 1e-9
-#: Most hash functions spent on a text's buckets.
+#: Most hash functions spent on a text's buckets, unless a low similarity needs more.
 FUNCTIONS = 320
 #: Sets that one task compares with each other; larger neighbourhoods are dealt out as pairs of blocks.
 BLOCK = 6000
@@ -36,7 +36,7 @@ def bucket_plan(similarity: float) -> tuple[int, int]:
     for rows in range(1, 33):
         agree = similarity**rows
         bands = 1 if agree == 1 else math.ceil(math.log(MISS) / math.log1p(-agree))
-        if rows * bands <= FUNCTIONS:
+        if rows == 1 or rows * bands <= FUNCTIONS:
             best = (rows, bands)
     return best
 

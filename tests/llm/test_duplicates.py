@@ -72,3 +72,9 @@ def test_similar_documents(spark, texts, block):
                     parent[i] = parent[j] = min(parent[i], parent[j])
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs, 3, 0.9, block=block).collect()}
     assert got == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
+
+
+def test_buckets_miss_no_linked_pair_at_any_similarity():
+    for similarity in (0.01, 0.05, 0.063, 0.3, 0.8, 0.9, 1.0):
+        rows, bands = jaccard.bucket_plan(similarity)
+        assert (1 - similarity**rows) ** bands <= jaccard.MISS * 1.001
