@@ -1,4 +1,4 @@
-"""Repeated passages: documents parsed as factors of the blocks that the whole corpus shares."""
+"""Repeated passages: documents matched block by block against an index of the whole corpus."""
 
 from __future__ import annotations
 
@@ -49,8 +49,9 @@ def remove_repeats(docs: DataFrame, span: int = 35, id_col: str = "doc_id", text
 
     The corpus is its own reference.  It is cut into blocks at places that the
     words themselves choose, and the blocks are indexed by anchor.  A document
-    is then parsed against that index from left to right: blocks that occur
-    elsewhere as a whole join into long factors, and only at factor boundaries,
+    is then matched against that index, without a greedy parse into longest
+    factors: neighbouring blocks that occur elsewhere as a whole join into
+    stretches, called factors here, and only at their boundaries,
     where an anchor is shared but the blocks differ, single windows are looked
     up.  Index lookups are equi-joins, so a passage in a third of all documents
     is split over tasks, and no pairs of documents are formed.
