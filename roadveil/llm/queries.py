@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import secrets
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadveil.llm import bpe, chat, exact, jaccard, packing, passages, quality, surrogates, toxicity, urls
+from roadveil.llm import alignment, bpe, bytebpe, chat, exact, jaccard, manifest, packing, passages, quality, surrogates, toxicity, urls
 from roadveil.sources.tables import read_table
 
 
@@ -83,3 +84,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 def private_data_replaced(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data and secrets replaced; without a key, by surrogates of this run alone."""
     return surrogates.replace_private_data(read_table(spark, data_dir, "documents"), key or secrets.token_hex(32)).select("doc_id", "text")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which every third text has lost its capitals."""
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, text).otherwise(F.col("text"))
+    before = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    listed = manifest.merkle_manifest(read_table(spark, data_dir, "documents"), manifest.leaf(*before, F.col("text")), manifest.leaf(*before, lowered))
+    return listed.withColumnRenamed("proof", "proof_sha256")
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of all documents under the byte-level vocabulary, with digests of their ids and of the bytes decoded from them."""
+    ranks = bytebpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = bytebpe.decode_documents(bytebpe.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, with a digest of their groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = alignment.align_documents(read_table(spark, data_dir, "documents"), bpe.read_tokenizer(os.path.join(folder, "byte_bpe_50k.json")), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

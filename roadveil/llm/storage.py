@@ -25,6 +25,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` once, bucketed by ``key``, so that grouping by it later needs no shuffle.
+
+    Only the files stay; the table's name is dropped from the catalog at once.
+    """
+    spark = df.sparkSession
+    path = shared_folder(spark, name)
+    table = "stored_" + path.rsplit("-", 1)[1]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(table)
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return written
+
+
 def sampled(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, those with the smallest hashes of ``key``; all of them if there are no more."""
     n = df.count()
