@@ -228,6 +228,7 @@ def align_documents(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc
     counts = stored(pairs.groupBy("a", "b").agg(F.sum("links").alias("n"), F.bool_or("plain").alias("plain")), "pairs")
     highest = counts.groupBy("b").agg(F.max("n").alias("most"))
     scored = stored(counts.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"), "plain"), "scored")
+    names = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     # At most one row for each token of the first vocabulary.
     usual = [(r.a, r.n, r.best) for r in scored.where("plain").collect()]
     shared = spark.sparkContext.broadcast((spec, model, unlike(), usual))
@@ -239,26 +240,31 @@ def align_documents(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc
             count[a], best[a] = n, top
         keys = _keys(*(others.column(c).to_numpy() for c in "ab"))
         order = np.argsort(keys)
-        sides = [[np.frombuffer(x, np.uint32) for x in texts.column(c).to_pylist()] for c in ("a_ids", "b_ids")]
-        x = both.align(*(np.concatenate(side) if side else np.zeros(0, np.uint32) for side in sides))
-        a, b = x.a[x.at_a], x.b[x.at_b]
-        n, top = count[a], best[a]
-        place = order[np.searchsorted(keys, _keys(a[~x.plain], b[~x.plain]), sorter=order)]
-        n[~x.plain], top[~x.plain] = others.column("n").to_numpy()[place], others.column("best").to_numpy(zero_copy_only=False)[place]
-
-        spelt = np.array([len(side) > 0 for side in sides[0]], dtype=bool)
-        ends = np.searchsorted(x.end, np.cumsum([both.a_size[side].sum() for side in sides[0]]), side="right")
-        groups = np.full(len(spelt), "", dtype=object)
-        groups[spelt] = write_groups(x, ends[spelt], both.labels)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
-
-        figures = {"n_a": [len(s) for s in sides[0]], "n_b": [len(s) for s in sides[1]], "n_groups": total(x.closes), "n_links": total(np.ones(len(n), np.int64)), "n_best": total(top), "count_sum": total(n)}
-        return pa.table({"id": texts.column("id"), **{k: pa.array(v, pa.int64()) for k, v in figures.items()}, "groups": pa.array(groups, pa.string())})
+        keys = keys[order]
+        pair_count, pair_best = others.column("n").to_numpy()[order], others.column("best").to_numpy()[order]
+
+        def some(part: pa.Table) -> pa.Table:
+            sides = [[np.frombuffer(x, np.uint32) for x in part.column(c).to_pylist()] for c in ("a_ids", "b_ids")]
+            x = both.align(*map(np.concatenate, sides))
+            a, b = x.a[x.at_a], x.b[x.at_b]
+            n, top = count[a], best[a]
+            place = np.searchsorted(keys, _keys(a[~x.plain], b[~x.plain]))
+            n[~x.plain], top[~x.plain] = pair_count[place], pair_best[place]
+            spelt = np.array([len(side) > 0 for side in sides[0]])
+            ends = np.searchsorted(x.end, np.cumsum([both.a_size[side].sum() for side in sides[0]]), side="right")
+            groups = np.full(len(spelt), "", dtype=object)
+            groups[spelt] = write_groups(x, ends[spelt], both.labels)
+
+            def total(values: np.ndarray) -> np.ndarray:
+                return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
+
+            sizes = [[len(ids) for ids in side] for side in sides]
+            figures = [*sizes, total(x.closes), np.diff(ends, prepend=0), total(top), total(n)]
+            return pa.table([part.column("id"), *(pa.array(v, pa.int64()) for v in figures), pa.array(groups, pa.string())], names)
+
+        return pa.concat_tables([some(texts.slice(at, TOGETHER)) for at in range(0, len(texts), TOGETHER)])
 
     others = pairs.where("NOT plain").select(F.col("block").alias("of"), "a", "b").join(scored.drop("plain"), ["a", "b"])
     texts = coded.where("links IS NULL").select("block", "id", "a_ids", "b_ids")
-    figures = ", ".join(f"{c} long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    done = texts.groupBy("block").cogroup(others.groupBy("of")).applyInArrow(score, f"id {kind}, {figures}, groups string")
+    done = texts.groupBy("block").cogroup(others.groupBy("of")).applyInArrow(score, f"id {kind}, {', '.join(f'{c} long' for c in names[1:-1])}, groups string")
     return done.withColumnRenamed("id", id_col)

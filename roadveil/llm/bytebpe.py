@@ -167,10 +167,10 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], shards: int) -> Data
                     known.clear()
                 for word in listed:
                     if word not in known:
-                        known[word] = encode(word)
+                        known[word] = row_of(encode(word))
                 codes = list(map(known.__getitem__, listed))
                 sizes.append(packed(list(map(len, codes))))
-                ids.append(packed([i for code in codes for i in code]))
+                ids.append(zlib.compress(b"".join(codes), 1))
             yield pa.RecordBatch.from_arrays([part.column("block"), part.column("places"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())], ["block", "places", "sizes", "ids"])
 
     dealt = words.select("block", "shard", "places", "words").repartitionById(shards, F.col("shard"))
@@ -181,7 +181,7 @@ def _join(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Documents of one block, put together from the ids of its words."""
     code: dict[int, bytes] = {}
     for places, sizes, ids in zip(*(words.column(c).to_pylist() for c in ("places", "sizes", "ids")), strict=True):
-        data, ends = unpacked(ids).tobytes(), np.cumsum(unpacked(sizes).astype(np.int64)) * 4
+        data, ends = zlib.decompress(ids), np.cumsum(unpacked(sizes).astype(np.int64))
         code.update(zip(unpacked(places).tolist(), [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())], strict=True))
     ids = [b"".join(map(code.__getitem__, np.frombuffer(places, "<u4").tolist())) for places in texts.column("places").to_pylist()]
     return pa.table({"id": texts.column("id"), "ids": pa.array(ids, pa.binary())})
@@ -211,8 +211,10 @@ def decode_documents(coded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(shared.value.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                texts = [b"".join(map(shared.value.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in part.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in coded.schema)
     return coded.mapInArrow(rows, f"{fields}, decoded binary")
