@@ -3,13 +3,18 @@
 Messages are parsed once with ``try_parse_json``; every check and edit after
 that works on the variant, so unknown fields survive and JSON ``null`` stays
 distinct from an absent member.  All helpers return plain Columns that run
-inside the JVM.
+inside the JVM, except :func:`first_values` for the few documents that repeat
+a key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A struct cast succeeds only for objects; the probe field need not exist.
 _OBJECT_PROBE = "struct<object_probe_field:boolean>"
@@ -24,6 +29,47 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+#: Stands after the document in the array that :func:`with_parsed` has parsed.
+END = "\ue000end"
+
+
+@F.pandas_udf(StringType())
+def first_values(texts: pd.Series) -> pd.Series:
+    """JSON documents written again with the first value of each repeated key; null for text that is no document."""
+
+    def first(pairs: list[tuple[str, object]]) -> dict[str, object]:
+        return dict(reversed(pairs))
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def again(text: str | None) -> str | None:
+        try:
+            return None if text is None else json.dumps(json.loads(text, object_pairs_hook=first, parse_constant=refuse), separators=(",", ":"))
+        except (ValueError, RecursionError):
+            return None
+
+    return texts.map(again)
+
+
+def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Add ``out``: the variant of text that holds one JSON document and nothing after it, else NULL.
+
+    The parser stops where a document ends and says nothing of what follows.
+    So it gets the text as the first element of an array whose second element
+    is :data:`END`, and that has to be there.  It also refuses documents that
+    repeat a key.  Rejected text that looks like an object is read once more,
+    each key counting with its first value.
+    """
+    text = F.col(text_col)
+    rows = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]'))))
+    whole = (F.try_variant_get("_json", "$[1]", "string") == END) & ~F.contains(text, F.lit(END))
+    rows = rows.withColumn("_whole", F.when(whole, F.variant_get("_json", "$[0]", "variant")))
+    rejected = F.col("_whole").isNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    rows = rows.withColumn("_again", first_values(F.when(rejected, text)))
+    return rows.withColumn(out, F.coalesce("_whole", F.try_parse_json("_again"))).drop("_json", "_whole", "_again")
+
+
 def _quote_key(key: str) -> str | None:
     """One bracketed path step, or None when the name holds both quote marks."""
     if "'" not in key:

@@ -4,7 +4,8 @@ A message is one JSON document with a ``metadata`` envelope and the core data
 at ``payload.data.value.BasicSafetyMessage.coreData``.  Every message gets one
 disposition; the first failing check wins:
 
-1. ``parse``   - not JSON, or the root is not an object
+1. ``parse``   - not one JSON document, or its root is not an object; of a
+   repeated key, the first value counts
 2. ``missing`` / ``other`` - ``metadata`` or ``metadata.sanitized`` absent /
    mistyped (``sanitized`` must be a boolean)
 3. ``payloadType`` absent (``missing``), not text (``other``), or not the
@@ -61,7 +62,7 @@ def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed document ``doc`` (a variant; NULL when not JSON)."""
     if DOC in df.columns:
         return df
-    return df.withColumn(DOC, V.parse(F.col(value_col)))
+    return V.with_parsed(df, value_col, DOC)
 
 
 def _core(*leaf: str) -> Column:

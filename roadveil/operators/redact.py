@@ -7,8 +7,8 @@ dropped with ``map_filter``, edited with ``transform_values`` and the object is
 rebuilt with ``to_variant_object``.  Members off the trie are never touched,
 so unknown fields and JSON nulls survive unchanged.
 
-Arrays are walked element by element, also arrays directly inside arrays
-(two levels).  The expression stays linear in the size of the trie: a value
+Arrays are walked element by element, also arrays directly inside arrays, at
+any depth.  The expression stays linear in the size of the trie: a value
 that might be an array is wrapped into a one-element array, transformed once
 and unwrapped, so the per-object edit appears once in the plan.
 
@@ -17,20 +17,28 @@ Rules of path redaction (``paths``):
 * a member named in :data:`SUBTREE_NAMES` reached at any step is removed whole;
 * at the last segment a scalar member is removed, except the overwrites in
   :data:`NUMBER_OVERWRITES` and :data:`TEXT_OVERWRITES` for values of that type;
-* a last segment that names an object or array looks for the same name once
-  more inside it;
+* a last segment that names an object or array looks for the same name again
+  inside it, and so on down;
+* a scalar before the last segment ends that branch, unless it has the name of
+  the last segment: then it counts as reached;
 * an absent member ends that branch without effect.
+
+The expression looks inside one such object.  :func:`reach_down` comes first
+and edits the few documents where members of one name lie deeper in each other.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roadveil.functions import variant as V
 from roadveil.operators.messages import CORE_PATH, DOC
@@ -59,6 +67,8 @@ class Node:
 
     set_fn: SetFn | None = None
     leaf: bool = False
+    #: A scalar here counts as reached, although the path goes on.
+    ends: bool = False
     remove_whole: bool = False
     known_object: bool = False
     children: dict[str, "Node"] = field(default_factory=dict)
@@ -99,6 +109,7 @@ class EditPlan:
         level = self.root
         for i, seg in enumerate(segments):
             node = level.setdefault(seg, Node())
+            node.ends |= seg == segments[-1]
             if seg in SUBTREE_NAMES:
                 node.remove_whole = True
                 return self
@@ -121,6 +132,60 @@ MARK = "\ue000"
 OPENED, CLOSED = f'"{MARK}open"', f'"{MARK}close"'
 
 
+def walk(value: object, path: list[str]) -> None:
+    """Apply one path to parsed JSON, in place, however deep members of the same name lie in each other."""
+    if isinstance(value, list):
+        for element in value:
+            walk(element, path)
+    elif isinstance(value, dict) and path[0] in value:
+        name, found = path[0], value[path[0]]
+        if name in SUBTREE_NAMES:
+            del value[name]
+        elif isinstance(found, dict | list):
+            walk(found, path[1:] or path)
+        elif name == path[-1]:
+            if name in NUMBER_OVERWRITES and isinstance(found, int | float) and not isinstance(found, bool):
+                value[name] = json.loads(NUMBER_OVERWRITES[name])
+            elif name in TEXT_OVERWRITES and isinstance(found, str):
+                value[name] = json.loads(TEXT_OVERWRITES[name])
+            else:
+                del value[name]
+
+
+@F.pandas_udf(StringType())
+def walked(texts: pd.Series, paths: pd.Series) -> pd.Series:
+    """Documents with all ``paths``, a JSON array of dotted paths, applied by :func:`walk`."""
+
+    def edited(text: str | None, lines: str) -> str | None:
+        if text is None:
+            return None
+        document = json.loads(text)
+        for path in json.loads(lines):
+            walk(document, path.split("."))
+        return json.dumps(document, separators=(",", ":"))
+
+    return pd.Series([edited(t, p) for t, p in zip(texts, paths, strict=True)], dtype=object)
+
+
+def with_walked(df: DataFrame, paths: list[str], out: str) -> DataFrame:
+    """Add ``out``: the document with ``paths`` applied, where the name of a last segment lies in a member of that name, else NULL."""
+    paths = [p for p in paths if p]
+    names = sorted({re.escape(p.split(".")[-1]) for p in paths} - set(SUBTREE_NAMES))
+    if not names:
+        return df.withColumn(out, F.lit(None).cast("variant"))
+    within = f'"({"|".join(names)})":[\\[{{].*"\\1":[\\[{{]'
+    rows = df.withColumn("_text", F.to_json(DOC))
+    rows = rows.withColumn("_walked", walked(F.when(F.col("_text").rlike(within), F.col("_text")), F.lit(json.dumps(paths))))
+    return rows.withColumn(out, F.try_parse_json("_walked")).drop("_text", "_walked")
+
+
+def reach_down(df: DataFrame, paths: list[str]) -> DataFrame:
+    """The rows with their documents ready for an :class:`EditPlan` with ``paths``, at any depth."""
+    if not any(paths):
+        return df
+    return with_walked(df, paths, "_deep").withColumn(DOC, F.coalesce("_deep", DOC)).drop("_deep")
+
+
 def _bind(x: Column, fn: Callable[[Column], Column]) -> Column:
     """Evaluate ``fn`` on ``x`` with ``x`` referenced once in the plan."""
     return F.transform(F.array(x), fn)[0]
@@ -142,7 +207,7 @@ def _removed(name: str, node: Node, x: Column) -> Column | None:
     """Condition under which member ``name`` (value ``x``) is dropped."""
     if node.remove_whole:
         return F.lit(True)
-    if node.leaf:
+    if node.leaf or node.ends:
         if node.set_fn is not None:
             return F.lit(True)
         keep = _overwrite_or_none(name, x)
@@ -168,7 +233,7 @@ def _edited(name: str, node: Node, x: Column, d5: int) -> Column | None:
         inner = F.when(V.is_object(x), _edit_object(x, children, d5)).otherwise(x)
     else:
         inner = _descend(x, children, d5 - 1 if node.leaf else d5)
-    if node.leaf:
+    if node.leaf or node.ends:
         keep = _overwrite_or_none(name, x)
         if keep is not None:
             return F.coalesce(keep, inner)

@@ -92,6 +92,10 @@ class Inputs:
         )
         return [r[0] for r in rows]
 
+    def policy_paths(self, pol: policy.Policy) -> list[str]:
+        """The paths that a policy redacts."""
+        return self.paths(pol.path_list) if pol.general_on and pol.path_list else []
+
 
 def checked_feed(inputs: Inputs) -> DataFrame:
     return messages.with_checks(inputs.feed)

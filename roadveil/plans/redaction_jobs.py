@@ -13,7 +13,7 @@ from roadveil.operators import messages, redact, watchlist
 from roadveil.operators.policy import Policy
 from roadveil.plans.context import Inputs
 from roadveil.plans.filtering import classify_with
-from roadveil.plans.sanitize import published_value, with_listed
+from roadveil.plans.sanitize import publish
 
 KEY = ["topic_partition", "msg_offset"]
 FULL = "full"
@@ -104,8 +104,9 @@ def redact_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def _paths_job(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     plan = redact.EditPlan().mark_objects(redact.META).mark_objects(redact.CORE)
-    redact.add_paths(plan, inp.paths(list_name))
-    return _edited(_valid(inp), plan)
+    paths = inp.paths(list_name)
+    redact.add_paths(plan, paths)
+    return _edited(redact.reach_down(_valid(inp), paths), plan)
 
 
 def redact_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +177,7 @@ def sanitized(inp: Inputs, pol: Policy, df: DataFrame | None = None, keep: list[
     keep = keep if keep is not None else KEY
     c = classify_with(inp, pol, messages.with_checks(df) if df is not None else None)
     ok = messages.keep_where(c, F.col("disposition") == "success")
-    ok, listed = with_listed(ok, pol)
-    paths = inp.paths(pol.path_list) if pol.general_on and pol.path_list else []
-    return ok.select(*keep, published_value(pol, paths, listed=listed).alias("value"))
+    return publish(ok, pol, inp.policy_paths(pol), keep)
 
 
 def _member_values(text: Column, name: str) -> Column:

@@ -15,9 +15,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs, report_jobs, trace_jobs
+from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs, report_jobs, stream_jobs, trace_jobs
 from roadveil.plans.context import Inputs
 from roadveil.sources import shapes
+from roadveil.streaming import jobs as streams
 
 
 def write_text_file(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -74,6 +75,18 @@ def run_audit_log(spark: SparkSession, data_dir: str, out_path: str, enabled: bo
     return True
 
 
+def run_policy_topics(spark: SparkSession, data_dir: str, out_dir: str, bootstrap: str, topic: str) -> None:
+    """Publish a live topic under every policy, each to its own topic, until stopped; totals lie in the ledger under ``out_dir``.
+
+    Start it again with the same folder to go on where it stopped.
+    """
+    inp = Inputs(spark, data_dir)
+    feed = streams.read_topic(spark, topic, bootstrap, startingOffsets="earliest")
+    send = lambda published: streams.send_to_topics(published, bootstrap)
+    pols = [inp.policies[name] for name in sorted(inp.policies)]
+    stream_jobs.publish_policies(inp, pols, feed, out_dir, send, {"processingTime": "10 seconds"}).awaitTermination()
+
+
 RUNS = {
     "sanitize-batch": run_sanitize_batch,
     "prepare-geofence": run_prepare_geofence,
@@ -86,16 +99,20 @@ RUNS = {
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description="Run a roadveil job and write its products.")
-    ap.add_argument("job", choices=sorted(RUNS) + ["audit-log"])
+    ap.add_argument("job", choices=[*sorted(RUNS), "audit-log", "policy-topics"])
     ap.add_argument("--data", required=True, help="folder holding the input tables")
     ap.add_argument("--out", required=True, help="output folder or file path")
     ap.add_argument("--mode", default="errorifexists")
+    ap.add_argument("--bootstrap", help="Kafka brokers, for policy-topics")
+    ap.add_argument("--topic", help="the topic to read, for policy-topics")
     args = ap.parse_args(argv)
     from roadveil.session import build_session
 
     spark = build_session()
     if args.job == "audit-log":
         run_audit_log(spark, args.data, args.out, enabled=True, mode=args.mode)
+    elif args.job == "policy-topics":
+        run_policy_topics(spark, args.data, args.out, args.bootstrap, args.topic)
     else:
         RUNS[args.job](spark, args.data, args.out, mode=args.mode)
 

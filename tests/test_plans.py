@@ -1,6 +1,7 @@
 """Plan shape: spatial jobs are equi-joins, the JSON is parsed once, and random fences match brute force."""
 
 import math
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -31,19 +32,25 @@ def test_no_nested_loop_or_cartesian_join(spark, sf0001, job):
 
 
 ONCE = [
-    (message_jobs.classify_messages, 0),
-    (ingest_jobs.migrate_archive, 0),
-    (redaction_jobs.sanitize_batch, 2),
-    (redaction_jobs.redact_paths, 2),
+    (message_jobs.classify_messages, 0, 1),
+    (ingest_jobs.migrate_archive, 0, 0),
+    (redaction_jobs.sanitize_batch, 2, 2),
+    (redaction_jobs.redact_paths, 2, 2),
 ]
 
 
-@pytest.mark.parametrize(("job", "nested"), ONCE, ids=[j.__name__ for j, _ in ONCE])
-def test_document_parsed_once(spark, sf0001, job, nested):
-    """The stored text is parsed in one place; ``nested`` more are reached only by documents with arrays inside arrays."""
+@pytest.mark.parametrize(("job", "nested", "again"), ONCE, ids=[j.__name__ for j, *_ in ONCE])
+def test_document_parsed_once(spark, sf0001, job, nested, again):
+    """The stored text is parsed in one place.
+
+    ``nested`` more places are reached only by documents with arrays inside
+    arrays, and ``again`` only by those that repeat a key or hold members of
+    one name in each other.
+    """
     plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson(value#") == 1
-    assert plan.count("parseJson") == 1 + nested
+    assert len(re.findall(r"parseJson\((concat\(\[, )?value#", plan)) == 1
+    assert plan.count("parseJson(pythonUDF") == again
+    assert plan.count("parseJson") == 1 + nested + again
 
 
 def _in_circle(lat, lon, c):

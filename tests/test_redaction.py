@@ -18,32 +18,27 @@ def is_num(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
-def walk(node, segs, d5=1):
+def walk(node, segs):
     """Plain-Python walk of one path over parsed JSON (mutates ``node``)."""
     if isinstance(node, list):
         for e in node:
-            if isinstance(e, (dict, list)):
-                walk(e, segs, d5)
+            walk(e, segs)
         return
     if not isinstance(node, dict) or segs[0] not in node:
         return
-    k = segs[0]
+    k, last = segs[0], segs[-1]
+    v = node[k]
     if k in SUBTREES:
         del node[k]
-        return
-    v = node[k]
-    if len(segs) == 1:
-        if isinstance(v, (dict, list)):
-            if d5 > 0:
-                walk(v, [k], d5 - 1)
-        elif k in NUM and is_num(v):
+    elif isinstance(v, (dict, list)):
+        walk(v, segs[1:] if len(segs) > 1 else segs)
+    elif k == last:
+        if k in NUM and is_num(v):
             node[k] = NUM[k]
         elif k in TXT and isinstance(v, str):
             node[k] = TXT[k]
         else:
             del node[k]
-        return
-    walk(v, segs[1:], d5)
 
 
 def plain_walk_paths(doc, paths):
@@ -89,6 +84,7 @@ def run_paths(spark, docs, paths):
     df = messages.with_document(df)
     plan = redact.EditPlan().mark_objects(redact.META).mark_objects(redact.CORE)
     redact.add_paths(plan, paths)
+    df = redact.reach_down(df, paths)
     out = df.select("msg_offset", redact.serialize(plan.compile(F.col(messages.DOC))).alias("v")).collect()
     return {r.msg_offset: json.loads(r.v) for r in out}
 
@@ -171,3 +167,15 @@ def test_paths_reach_through_any_number_of_arrays(spark):
     got = run_paths(spark, docs, ["a.t", "a.b.t"])
     assert got == {i: plain_walk_paths(d, ["a.t", "a.b.t"]) for i, d in enumerate(docs)}
     assert '"t"' not in json.dumps(got)
+
+
+def test_paths_go_all_the_way_down(spark):
+    """Made-up documents with members of one name in each other, and scalars before a path's last segment."""
+    deep = {"a": 1, "keep": 1.5}
+    for _ in range(9):
+        deep = {"a": deep, "b": [{"a": "x"}, 7]}
+    docs = [{"a": {"a": {"a": {"a": 1}}}}, deep, {"a": [[{"a": [{"a": [{"a": None, "k": []}]}]}]]}, {"a": {"b": {"a": 5}}}, {"a": 5}, {"c": {"angle": {"angle": {"angle": {"angle": 4}}}}}]
+    docs += [{"d": {"e": 3}}, {"d": {"e": {"d": {"e": 3}}}}, {"d": 4}]
+    paths = ["a", "a.b.a", "c.angle", "d.e.d.e"]
+    assert run_paths(spark, docs, paths) == {i: plain_walk_paths(d, paths) for i, d in enumerate(docs)}
+    assert run_paths(spark, docs[:1], ["a"])[0] == {"a": {"a": {"a": {}}}}

@@ -51,6 +51,20 @@ CASES = [
     (raw(good()), "success"),
     (raw(good(speed=8191, lat=900000001)), "success"),
     ("  \n" + json.dumps(good(), indent=2), "success"),
+    # Text after the document, made up to look like more of it.
+    (raw(good()) + " \n\t", "success"),
+    (raw(good()) + " x", "parse"),
+    (raw(good()) + "] x", "parse"),
+    (raw(good()) + '] {"a":1}', "parse"),
+    (raw(good()) + ",", "parse"),
+    (raw(good()) + ',"\ue000end"] {}', "parse"),
+    (raw(good()) + raw(good()), "parse"),
+    # Repeated keys: the first value counts.
+    (raw(good()).replace('"speed": 870', '"speed": 870, "speed": "x"'), "success"),
+    (raw(good()).replace('"speed": 870', '"speed": "x", "speed": 870'), "other"),
+    (raw(good())[:-1] + ', "metadata": 5, "x": {"k": 1, "k": 2}}', "success"),
+    (raw(good())[:-1] + ', "metadata": 5} x', "parse"),
+    (raw(good())[:-1] + ', "metadata": 5, "n": NaN}', "parse"),
 ]
 
 
