@@ -38,14 +38,18 @@ FENCE_COLUMNS = [
 ]
 
 
+def _keys(loaded: DataFrame) -> list[str]:
+    """Where a shape comes from, as far as it is known."""
+    return [c for c in ("map_name", "file_name", "line_no") if c in loaded.columns]
+
+
 def corridors(resolved_edges: DataFrame, extension_m: float) -> DataFrame:
     """Corridor shapes of resolved, classed edges."""
     corners = geo.corridor_corners(
         F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"), F.col("width_m"), F.lit(float(extension_m))
     )
-    keys = ["map_name"] if "map_name" in resolved_edges.columns else []
     return resolved_edges.select(
-        *keys,
+        *_keys(resolved_edges),
         F.lit("corridor").alias("shape_type"),
         F.col("edge_id").cast("string").alias("shape_id"),
         "way_type",
@@ -58,9 +62,8 @@ def corridors(resolved_edges: DataFrame, extension_m: float) -> DataFrame:
 
 
 def circles(loaded: DataFrame) -> DataFrame:
-    keys = ["map_name"] if "map_name" in loaded.columns else []
     return loaded.select(
-        *keys,
+        *_keys(loaded),
         F.lit("circle").alias("shape_type"),
         F.col("circle_id").cast("string").alias("shape_id"),
         F.lit(None).cast("string").alias("way_type"),
@@ -73,9 +76,8 @@ def circles(loaded: DataFrame) -> DataFrame:
 
 
 def cells(loaded: DataFrame) -> DataFrame:
-    keys = ["map_name"] if "map_name" in loaded.columns else []
     return loaded.select(
-        *keys,
+        *_keys(loaded),
         F.lit("cell").alias("shape_type"),
         F.concat(F.col("grid_row").cast("string"), F.lit("_"), F.col("grid_col").cast("string")).alias("shape_id"),
         F.lit(None).cast("string").alias("way_type"),
@@ -101,6 +103,11 @@ def build_fence(parsed: DataFrame, extension_m: float) -> DataFrame:
         .unionByName(circles(shp.load_circles(parsed)))
         .unionByName(cells(shp.load_grids(parsed)))
     )
+    return with_extents(allshapes)
+
+
+def with_extents(allshapes: DataFrame) -> DataFrame:
+    """Add the extents of the corners and of all points inside."""
     mn_lat, mx_lat, mn_lon, mx_lon = spatial.extent_of_points(F.col("corners"))
     out = allshapes.select("*", mn_lat.alias("min_lat"), mx_lat.alias("max_lat"), mn_lon.alias("min_lon"), mx_lon.alias("max_lon"))
     c_ext = spatial.circle_index_extent(F.col("center_lat"), F.col("center_lon"), F.col("radius_m"), geo.EARTH_RADIUS_M)
@@ -114,7 +121,8 @@ def build_fence(parsed: DataFrame, extension_m: float) -> DataFrame:
     )
 
 
-def shape_struct() -> Column:
+def shape_struct(*keep: str) -> Column:
+    """What the predicate needs of a shape, and the columns to ``keep`` with it."""
     return F.struct(
         F.col("shape_type").alias("t"),
         F.col("shape_id").alias("id"),
@@ -123,6 +131,7 @@ def shape_struct() -> Column:
         F.col("center_lat").alias("clat"),
         F.col("center_lon").alias("clon"),
         F.col("radius_m").alias("r"),
+        *keep,
     )
 
 
@@ -153,9 +162,9 @@ class Fence:
     block is cheap to recompute from its short lineage.
     """
 
-    def __init__(self, shapes: DataFrame, base_deg: float = spatial.BASE_CELL_DEG):
+    def __init__(self, shapes: DataFrame, base_deg: float = spatial.BASE_CELL_DEG, keep: tuple[str, ...] = (), limit: int = spatial.BROADCAST_MAX_ENTRIES):
         self.shapes = shapes.cache()
-        self.index = spatial.CellIndex(self.shapes.select("*", shape_struct().alias("s")), base_deg)
+        self.index = spatial.CellIndex(self.shapes.select("*", shape_struct(*keep).alias("s")), base_deg, limit)
 
     @property
     def levels(self) -> list[int]:

@@ -103,10 +103,11 @@ class CellIndex:
     the count decides broadcasting.
     """
 
-    def __init__(self, items: DataFrame, base_deg: float = BASE_CELL_DEG):
+    def __init__(self, items: DataFrame, base_deg: float = BASE_CELL_DEG, limit: int = BROADCAST_MAX_ENTRIES):
         cells = explode_cells(items, base_deg).select("level", "cy", "cx", "s").cache()
         stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("level")).alias("levels")).first()
         self.base_deg = base_deg
+        self.limit = limit
         self.cells = cells
         self.entries = stats["n"]
         self.levels = list(stats["levels"])
@@ -131,7 +132,7 @@ class CellIndex:
             idx = self.grouped.where(F.col("level") == lv).select(
                 F.col("cy").alias(ky), F.col("cx").alias(kx), F.col("items").alias(ks)
             )
-            df = df.join(broadcast_if_bounded(idx, self.entries), [ky, kx], "left")
+            df = df.join(broadcast_if_bounded(idx, self.entries, self.limit), [ky, kx], "left")
             arrays.append(F.coalesce(F.col(ks), F.array().cast(self.grouped.schema["items"].dataType)))
         if arrays:
             merged = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
@@ -159,7 +160,7 @@ def extent_pairs(index: CellIndex, queries: DataFrame) -> DataFrame:
             F.floor(F.col("ix_max_lon") / size).alias("x1"),
         ).select("a", "cy", F.explode(F.sequence("x0", "x1")).alias("cx"))
         cells = index.cells.where(F.col("level") == lv).select("cy", "cx", "s")
-        parts.append(q.join(broadcast_if_bounded(cells, index.entries), ["cy", "cx"]).select("a", "s"))
+        parts.append(q.join(broadcast_if_bounded(cells, index.entries, index.limit), ["cy", "cx"]).select("a", "s"))
     if not parts:
         return queries.select("a").withColumn("s", F.lit(None)).where(F.lit(False))
     out = parts[0]

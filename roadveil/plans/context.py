@@ -19,6 +19,9 @@ from roadveil.sources import shapes
 from roadveil.sources.tables import read_table
 
 
+#: The large map that has a table of its own.
+REGION_ROADS = "region_roads"
+
 # Map-derived tables shared by all jobs of a session: maps are small, static
 # inputs, so each fence and edge index is built once per (folder, map, setting).
 _SHARED: dict[tuple, object] = {}
@@ -48,8 +51,14 @@ class Inputs:
         """Parsed shape lines of every map (cached: they feed many map jobs)."""
         return _shared(self._key + ("parsed",), lambda: shapes.parse_shape_lines(self.table("map_lines")).cache())
 
+    @cached_property
+    def parsed_region(self) -> DataFrame:
+        """Parsed shape lines of the large regional map."""
+        return _shared(self._key + ("region",), lambda: shapes.parse_shape_lines(self.table("region_map_lines")).cache())
+
     def map_lines(self, map_name: str) -> DataFrame:
-        return self.parsed_map.where(F.col("map_name") == map_name)
+        parsed = self.parsed_region if map_name == REGION_ROADS else self.parsed_map
+        return parsed.where(F.col("map_name") == map_name)
 
     @cached_property
     def resolved_policies(self) -> DataFrame:

@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs, report_jobs, stream_jobs, trace_jobs
+from roadveil.plans import fence_review, ingest_jobs, map_jobs, message_jobs, redaction_jobs, report_jobs, stream_jobs, trace_jobs
 from roadveil.plans.context import Inputs
 from roadveil.sources import shapes
 from roadveil.streaming import jobs as streams
@@ -57,6 +57,11 @@ def run_edges_from_points(spark: SparkSession, data_dir: str, out_path: str, mod
     write_text_file(lines, out_path, mode)
 
 
+def run_extend_map(spark: SparkSession, data_dir: str, out_path: str, mode: str = "errorifexists") -> None:
+    """The present road map with the surveyed stretches that it lacks, as one shape file."""
+    write_text_file(fence_review.extended_map_lines(Inputs(spark, data_dir)), out_path, mode)
+
+
 def run_ingest_csv(spark: SparkSession, data_dir: str, out_path: str, mode: str = "errorifexists") -> None:
     """Converted CSV log messages as JSON lines, ready for the filter."""
     ingest_jobs.ingest_csv_messages(spark, data_dir).select("value").write.mode(mode).text(out_path)
@@ -92,6 +97,7 @@ RUNS = {
     "prepare-geofence": run_prepare_geofence,
     "write-shape-file": run_write_shape_file,
     "edges-from-points": run_edges_from_points,
+    "extend-map": run_extend_map,
     "ingest-csv": run_ingest_csv,
     "migrate-archive": run_migrate_archive,
 }

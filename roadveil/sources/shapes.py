@@ -261,17 +261,18 @@ def read_shape_files(spark: SparkSession, path: str, map_name: str | None = None
 
 
 def format_significant(c: Column, digits: int = 16) -> Column:
-    """Plain decimal text of a double rounded to ``digits`` significant digits.
+    """Plain decimal text of a double rounded to ``digits`` significant digits, without exponent or trailing zeros.
 
-    The value is rounded in scientific form, then written without exponent
-    and without trailing zeros.  Values too large or too small for plain
-    text keep the scientific form.
+    The value is rounded in scientific form; then the point moves by its
+    exponent, whatever its size.
     """
-    sci = F.format_string(f"%.{digits - 1}e", c)
-    plain = sci.try_cast("decimal(38,20)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    use_sci = (F.abs(c) >= 1e17) | ((F.abs(c) < 1e-6) & (c != 0))
-    return F.when(c.isNull(), F.lit(None)).when(use_sci, sci).otherwise(F.coalesce(stripped, sci))
+    sci = F.format_string(f"%.{digits - 1}e", F.abs(c))
+    figures, exponent = F.replace(F.substring_index(sci, "e", 1), F.lit("."), F.lit("")), F.substring_index(sci, "e", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), figures)
+    whole = F.rpad(F.substring(figures, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    large = F.concat(whole, F.lit("."), F.substring(figures, exponent + 2, F.lit(digits)))
+    plain = F.regexp_replace(F.when(exponent < 0, small).otherwise(large), r"\.?0*$", "")
+    return F.when(c == 0, F.lit("0")).when(c.isNotNull(), F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.coalesce(plain, sci)))
 
 
 def shape_file_lines(edges: DataFrame, circles: DataFrame, grids: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Every check of message validation, on messages built by the test (all values made up)."""
 
 import json
+from collections import Counter
 
 from roadveil.operators import messages
 from roadveil.operators.messages import FRAME_PAYLOAD_TYPE
+from tests import plain
 
 
 def good(**core):
@@ -92,3 +94,10 @@ def test_speed_and_geofence_interleave(spark):
     c = messages.with_checks(df)
     r = c.select(messages.disposition((2.235, 35.763), None).alias("d"), messages.disposition(None, None).alias("off")).first()
     assert (r.d, r.off) == ("speed", "missing")
+
+
+def test_stored_messages_like_plain_python(spark, data_root):
+    """All stored messages, with their trailing text and repeated keys."""
+    feed = spark.read.parquet(f"{data_root}/sf0.1/bsm_feed.parquet")
+    got = Counter((r.value, r.disposition) for r in messages.validate(feed).select("value", "disposition").collect())
+    assert got == Counter((r.value, plain.disposition(r.value)) for r in feed.select("value").collect())
