@@ -14,6 +14,7 @@ from roadveil.operators.policy import Policy
 from roadveil.plans.context import Inputs
 from roadveil.plans.filtering import classify_with
 from roadveil.plans.sanitize import publish
+from roadveil.session import spread
 
 KEY = ["topic_partition", "msg_offset"]
 FULL = "full"
@@ -119,6 +120,28 @@ def redact_paths_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _paths_job(spark, data_dir, "strict")
 
 
+def scalars(text: Column) -> Column:
+    """How many strings, numbers, booleans and nulls compact JSON holds, keys not counted."""
+    tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+":?|[^\[\]{},:"]+'), F.lit(0))
+    return F.size(F.filter(tokens, lambda t: ~t.endswith(":"))).cast("long")
+
+
+def redact_paths_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path list applied to the messages of whole drives, with the number of values that each removes."""
+    inp = Inputs(spark, data_dir)
+    names = [r[0] for r in inp.path_lists().select("list_name").distinct().orderBy("list_name").collect()]
+    rows = messages.keep_where(messages.validate(spread(inp.table("drive_messages"))), F.col("disposition") == "success")
+    for i, name in enumerate(names):
+        rows = redact.with_walked(rows, inp.paths(name), f"_walked{i}")
+    rows = rows.select("*", F.explode(F.array(*map(F.lit, names))).alias("list_name"))
+    value = F.when(F.lit(False), F.lit(""))
+    for i, name in enumerate(names):
+        plan = redact.add_paths(redact.EditPlan().mark_objects(redact.META).mark_objects(redact.CORE), inp.paths(name))
+        value = value.when(F.col("list_name") == name, redact.serialize(plan.compile(F.coalesce(f"_walked{i}", messages.DOC))))
+    edited = rows.select("message_id", "list_name", value.alias("value"), scalars(F.to_json(messages.DOC)).alias("_before"))
+    return edited.select("message_id", "list_name", "value", (F.col("_before") - scalars(F.col("value"))).alias("removed"))
+
+
 def find_field(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
     """Messages carrying a member of a given name anywhere in the document."""
     names = names or FIND_NAMES

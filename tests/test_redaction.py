@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadveil.operators import messages, redact
 from roadveil.operators.messages import FRAME_PAYLOAD_TYPE
+from tests import plain
 
 SUBTREES = set(redact.SUBTREE_NAMES)
 NUM = {"angle": 127}
@@ -179,3 +180,24 @@ def test_paths_go_all_the_way_down(spark):
     paths = ["a", "a.b.a", "c.angle", "d.e.d.e"]
     assert run_paths(spark, docs, paths) == {i: plain_walk_paths(d, paths) for i, d in enumerate(docs)}
     assert run_paths(spark, docs[:1], ["a"])[0] == {"a": {"a": {"a": {}}}}
+
+
+def count_scalars(v):
+    return sum(map(count_scalars, v.values() if isinstance(v, dict) else v)) if isinstance(v, dict | list) else 1
+
+
+def test_drives_like_plain_walk(spark, data_root):
+    """All stored drives, with arrays nested up to nine levels and members of one name in each other."""
+    from roadveil.plans.context import Inputs
+    from roadveil.plans.redaction_jobs import redact_paths_deep
+
+    folder = f"{data_root}/sf0.1"
+    inp = Inputs(spark, folder)
+    docs = {r.message_id: plain.document(r.value) for r in inp.table("drive_messages").collect() if plain.disposition(r.value) == "success"}
+    lists = {name: inp.paths(name) for name in {r.list_name for r in inp.path_lists().collect()}}
+    got = redact_paths_deep(spark, folder).collect()
+    assert len(got) == len(docs) * len(lists) > 0
+    for r in got:
+        want = plain_walk_paths(docs[r.message_id], lists[r.list_name])
+        assert json.loads(r.value) == want
+        assert r.removed == count_scalars(docs[r.message_id]) - count_scalars(want)
