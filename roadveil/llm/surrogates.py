@@ -21,12 +21,13 @@ PART = r"\p{Lu}(?=['’]?[\p{L}\p{M}])[\p{L}\p{M}]*+(?:['’](?!(?:s|d|m|ll|re|v
 LINK = r"(?:\p{Lu}\. ?|(?:von|van|der|den|ter|ten|zu|zum|zur|de|da|di|do|du|dos|das|del|della|la|le|al|el|bin|ibn|ben)[ -]|d['’])*+"
 #: Words in capitals after a name that do not belong to it.
 OTHER = r"(?!(?:The|An?|And|Or|But|In|On|At|Of|To|For|By|With|From|Is|Was|Has|Had|He|She|It|They|We|You|I|His|Her|Who|When|As|If)(?!\p{L}))"
-NAME = rf"{TITLE}{LINK}{PART}(?:[ -]{OTHER}{LINK}{PART}){{0,3}}"
-EMAIL = r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+NAME = rf"{TITLE}{LINK}{PART}(?:[ -]{OTHER}{LINK}{PART})*+"
+#: Begins only where no character of its own kind stands before, so a long line of dashes is read once.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 #: All eight groups, or fewer around "::"; the latter with a digit, unlike names in program text.
 GROUP, LAST = "[0-9A-Fa-f]{1,4}", rf"(?:{ADDRESS}|[0-9A-Fa-f]{{1,4}})(?![\p{{L}}\p{{N}}:])"
-ADDRESS_6 = rf"(?:{GROUP}:){{6}}(?:{GROUP}:)?{LAST}|(?=[A-Fa-f:]*\d)(?:(?:{GROUP}:){{1,6}}(?::{GROUP}){{0,5}}:{LAST}|::(?:{GROUP}:){{0,6}}{LAST}|(?:{GROUP}:){{1,7}}:(?![\p{{L}}\p{{N}}:]))"
+ADDRESS_6 = rf"(?:{GROUP}:){{6}}(?:{GROUP}:)?{LAST}|(?=[A-Fa-f:]{{0,39}}\d)(?:(?:{GROUP}:){{1,6}}(?::{GROUP}){{0,5}}:{LAST}|::(?:{GROUP}:){{0,6}}{LAST}|(?:{GROUP}:){{1,7}}:(?![\p{{L}}\p{{N}}:]))"
 PHONE = (
     r"(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}(?!\d)"
@@ -37,12 +38,12 @@ CLOUD_KEY = r"AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"
 LABEL = r"""(?i:passw(?:or)?d|passphrase|pwd|token|api[_-]?key|(?:secret|private|access)[_-](?:access[_-])?key|secret)\\?["']?\s{0,3}[=:]\s{0,3}"""
 #: A secret in quotes may hold blanks; one without ends before closing punctuation, the next URL parameter or a tag.
 INNER, CLOSING = r"""[^\s"'.,;:)\]}\\&<>]""", r"""[.,;:)\]}\\&<>]"""
-SECRET = rf"""{LABEL}(?:"[^"\n\\]{{4,200}}+(?=")|'[^'\n\\]{{4,200}}+(?=')|\\?["']?(?=[^\s"']{{8}}){CLOSING}*+{INNER}++(?:(?!&\w++=|</?\w){CLOSING}++{INNER}++)*+)"""
+SECRET = rf"""{LABEL}(?:"[^"\n\\]{{4,}}+(?=")|'[^'\n\\]{{4,}}+(?=')|\\?["']?(?=[^\s"']{{8}}){CLOSING}*+{INNER}++(?:(?!&\w++=|</?\w){CLOSING}++{INNER}++)*+)"""
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
 UNNAMED = f"{SECRET}|{CLOUD_KEY}|{ACCOUNT}|{EMAIL}|{ADDRESS_6}|{ADDRESS}|{PHONE}|{NUMBER}"
 PRIVATE = f"{START}(?:{UNNAMED}|{NAME})"
 
-SOUNDS = {"latin": ("bdfgjklmnprstvzh", "aeiou"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоу")}
+SOUNDS = {"latin": ("bdfgjklmnprstvzh", "aeiou"), "cyrillic": ("бвгджзклмнпрстфх", "аеиоу"), "greek": ("βγδζθκλμνξπρστφχ", "αεηιο")}
 #: Letters by script, for initials.
 ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþčšžłś", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 #: Digits of a secret's surrogate, at least: shorter ones would clash in a large corpus.
@@ -137,8 +138,8 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         F.array(_shuffled(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), F.lit(65536), F.lit(65536), digest)),
         lambda x: F.concat_ws(".", *((n / d % 256).cast("int").cast("string") for n in (x["a"], x["b"]) for d in (256, 1))),
     )[0]
-    ending = lambda she, he: F.when(value.rlike("[aая]$"), she).otherwise(he)
-    name = F.when(value.rlike(r"^\p{IsCyrillic}"), F.concat(_spoken(own, 8, "cyrillic"), ending("на", "н"))).otherwise(F.concat(_spoken(own, 8), ending("na", "n")))
+    ending = lambda she, he: F.when(value.rlike("[aаяαά]$"), she).otherwise(he)
+    name = F.when(value.rlike(r"^\p{IsCyrillic}"), F.concat(_spoken(own, 8, "cyrillic"), ending("на", "н"))).when(value.rlike(r"^\p{IsGreek}"), F.concat(_spoken(own, 8, "greek"), ending("να", "ν"))).otherwise(F.concat(_spoken(own, 8), ending("na", "n")))
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     return (
         F.when(value.startswith("="), F.substring(F.repeat(own, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.greatest(F.length(value) - 1, F.lit(SHORTEST))))

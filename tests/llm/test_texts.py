@@ -1,6 +1,7 @@
 """Judging, replacing and formatting texts; all texts, names and secrets here are made up."""
 
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -89,6 +90,23 @@ def test_private_values_are_found_in_their_usual_forms(spark):
     assert got[len(forms) :] == plain
 
 
+def test_long_names_and_secrets_are_hidden_whole(spark):
+    # All names and secrets are made up for this test.
+    texts = ["Señor Juan Carlos Pedro Antonio Fernandez Lopez left", f'password = "{"open sesame " * 40}"!', "Dr. Παπαδόπουλος ήρθε"]
+    name, secret, greek = (r.text for r in surrogates.replace_private_data(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect())
+    assert not re.search("Juan|Carlos|Pedro|Antonio|Fernandez|Lopez", name) and name.endswith(" left")
+    assert "sesame" not in secret and secret.endswith('"!')
+    assert re.fullmatch(r"Dr\. [Α-Ωα-ω]+ ήρθε", greek) and "Παπαδ" not in greek
+
+
+def test_long_lines_of_signs_are_read_once(spark):
+    """Half a million equal signs take seconds; reading them anew from each sign would take hours."""
+    lines = [c * 500_000 for c in "-.:_+%7"]
+    start = time.monotonic()
+    got = surrogates.replace_private_data(spark.createDataFrame([(t,) for t in lines], "text string"), "key").collect()
+    assert [r.text for r in got] == lines and time.monotonic() - start < 60
+
+
 def test_all_mentions_of_a_name_have_one_surrogate(spark):
     # All names and secrets are made up for this test.
     texts = [
