@@ -7,12 +7,14 @@ pair searches through the cell index of :mod:`roadveil.operators.spatial`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from roadveil.functions import geo
+from roadveil.operators import spatial
 from roadveil.operators.components import component_labels
+from roadveil.session import materialize
 
 # Known road classes (OpenStreetMap highway values) in their usual order.
 ROAD_CLASSES = (
@@ -154,30 +156,44 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+#: Boxes in which edges with nearly equal ends meet, in degrees.
+SNAP_DEG = 1e-9
+
+
+def _boxes(c: Column) -> Column:
+    """The one or two boxes that hold every coordinate equal to ``c`` within the tolerance."""
+    return F.array_distinct(F.array(*(F.floor((c + side * 2 * geo.COORD_EPS) / SNAP_DEG) for side in (-1, 1))))
+
+
+def _same_point(p: Column, q: Column) -> Column:
+    return (F.abs(p["lat"] - q["lat"]) <= geo.COORD_EPS) & (F.abs(p["lon"] - q["lon"]) <= geo.COORD_EPS)
+
+
 def distinct_edges(edges: DataFrame) -> DataFrame:
-    """Classes of equal edges (same end points in either direction).
+    """Classes of equal edges: same end points in either direction, within the coordinate tolerance.
 
-    Ends are put in canonical order (smaller ``(lat, lon)`` first) and the
-    edges grouped by the canonical pair.  Exact equality of doubles stands in
-    for the 2.2e-14 degree tolerance: coordinates parsed from text with at
-    most 16 significant digits either match exactly or differ by more.
+    Ends are put in order, smaller ``(lat, lon)`` first, and edges with exactly
+    the same ends grouped.  What is left meets in tiny boxes around both ends,
+    where nearly equal edges are linked.  Linked edges form one class, shown
+    with the ends of its smallest member.
     """
     p1 = F.struct(F.col("lat1").alias("lat"), F.col("lon1").alias("lon"))
     p2 = F.struct(F.col("lat2").alias("lat"), F.col("lon2").alias("lon"))
-    a = F.least(p1, p2)
-    b = F.greatest(p1, p2)
-    g = edges.select(a.alias("a"), b.alias("b"), "edge_id").groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.sort_array(F.collect_set("edge_id")).alias("edge_ids"),
-    )
-    return g.select(
-        F.col("a.lat").alias("lat_a"),
-        F.col("a.lon").alias("lon_a"),
-        F.col("b.lat").alias("lat_b"),
-        F.col("b.lon").alias("lon_b"),
-        "copies",
-        "edge_ids",
+    ends = F.struct(F.least(p1, p2).alias("a"), F.greatest(p1, p2).alias("b"))
+    exact = materialize(edges.groupBy(ends.alias("edge")).agg(F.count(F.lit(1)).alias("copies"), F.collect_set("edge_id").alias("edge_ids")))
+    boxed = exact.select("edge")
+    for end in ("a", "b"):
+        for c in ("lat", "lon"):
+            boxed = boxed.withColumn(f"{c}_{end}", F.explode(_boxes(F.col(f"edge.{end}.{c}"))))
+    boxed = boxed.select("edge", F.array_sort(F.array(F.struct(F.col("lat_a").alias("y"), F.col("lon_a").alias("x")), F.struct(F.col("lat_b").alias("y"), F.col("lon_b").alias("x")))).alias("boxes"))
+    e, o = F.col("edge"), F.col("other")
+    equal = (_same_point(e["a"], o["a"]) & _same_point(e["b"], o["b"])) | (_same_point(e["a"], o["b"]) & _same_point(e["b"], o["a"]))
+    links = boxed.join(boxed.withColumnRenamed("edge", "other"), "boxes").where((e < o) & equal)
+    labels = component_labels(links.select(e.alias("a"), o.alias("b"))).withColumnRenamed("v", "edge")
+    classes = exact.join(labels, "edge", "left").groupBy(F.coalesce("label", "edge").alias("edge")).agg(
+        F.sum("copies").alias("copies"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("edge_ids")))).alias("edge_ids")
     )
+    return classes.select(*(F.col(f"edge.{end}.{c}").alias(f"{c}_{end}") for end in ("a", "b") for c in ("lat", "lon")), "copies", "edge_ids")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -210,18 +226,21 @@ def edge_length_by_class(metrics: DataFrame) -> DataFrame:
     )
 
 
-def build_grid(regions: DataFrame, cell_m: float = 10.0) -> DataFrame:
-    """Tile each region with square cells from its north-west corner.
+def _row_height(cell_m: float) -> Column:
+    return F.degrees(F.lit(cell_m / geo.EARTH_RADIUS_M))
+
+
+def grid_rows(regions: DataFrame, cell_m: float) -> DataFrame:
+    """The rows of cells that tile each region from its north-west corner.
 
-    Rows step south by ``deg(w/R)`` while the row's north edge is above the
+    Rows step south by ``deg(w/R)`` while the row's north edge ``a`` is above the
     south limit; within a row the longitude step ``s`` is the longitude gained
-    going ``w`` metres due east from the row's north-west corner, and cells
-    exist while their west edge is below the east limit.  Rows are generated
-    first and numbered with a window over the rows of a region (one row per
-    10 m of height, never per cell); cells are then generated per row, so the
-    cell explosion runs in parallel everywhere.
+    going ``w`` metres due east from the row's north-west corner, and its
+    ``ncols`` cells exist while their west edge is below the east limit.  Cells are
+    numbered through the region; the window that counts those of earlier rows runs over
+    rows (one per 10 m of height), never over cells.
     """
-    dlat = F.degrees(F.lit(cell_m / geo.EARTH_RADIUS_M))
+    dlat = _row_height(cell_m)
     valid = regions.where((F.col("ne_lat") > F.col("sw_lat")) & (F.col("ne_lon") > F.col("sw_lon")))
     nrows = F.ceil((F.col("ne_lat") - F.col("sw_lat")) / dlat).cast("int") + 1
     rows = valid.select("*", F.explode(F.sequence(F.lit(0), nrows)).alias("cell_row"))
@@ -229,30 +248,59 @@ def build_grid(regions: DataFrame, cell_m: float = 10.0) -> DataFrame:
     _, east_lon = geo.destination(F.col("a"), F.col("sw_lon"), 90.0, cell_m)
     rows = rows.withColumn("s", east_lon - F.col("sw_lon"))
     est = F.ceil((F.col("ne_lon") - F.col("sw_lon")) / F.col("s")).cast("int")
-
-    def x_at(k):
-        return F.col("sw_lon") + k * F.col("s")
-
     ncols = (
         est
-        + F.when(x_at(est) < F.col("ne_lon"), 1).otherwise(0)
-        - F.when((est > 0) & (x_at(est - 1) >= F.col("ne_lon")), 1).otherwise(0)
+        + F.when(_west(est) < F.col("ne_lon"), 1).otherwise(0)
+        - F.when((est > 0) & (_west(est - 1) >= F.col("ne_lon")), 1).otherwise(0)
     )
-    rows = rows.withColumn("ncols", ncols)
     w = Window.partitionBy("file_name", "line_no").orderBy("cell_row").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("first_index", F.coalesce(F.sum("ncols").over(w), F.lit(0)))
-    cells = rows.where(F.col("ncols") > 0).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("ncols") - 1)).alias("cell_col")
-    )
-    x = x_at(F.col("cell_col"))
+    return rows.withColumn("ncols", ncols).withColumn("first_index", F.coalesce(F.sum("ncols").over(w), F.lit(0)))
+
+
+def _west(column: Column) -> Column:
+    """The west edge of the cell in ``column`` of a grid row."""
+    return F.col("sw_lon") + column * F.col("s")
+
+
+def build_grid(regions: DataFrame, cell_m: float = 10.0) -> DataFrame:
+    """Every cell of :func:`grid_rows`, generated per row, so that large regions spread over tasks."""
+    cells = grid_rows(regions, cell_m).where(F.col("ncols") > 0).select("*", F.explode(F.sequence(F.lit(0), F.col("ncols") - 1)).alias("cell_col"))
     return cells.select(
         "file_name",
         "line_no",
         F.col("cell_row").cast("int").alias("cell_row"),
         F.col("cell_col").cast("int").alias("cell_col"),
         (F.col("first_index") + F.col("cell_col")).cast("int").alias("cell_index"),
-        (F.col("a") - dlat).alias("sw_lat"),
-        x.alias("sw_lon"),
+        (F.col("a") - _row_height(cell_m)).alias("sw_lat"),
+        _west(F.col("cell_col")).alias("sw_lon"),
         F.col("a").alias("ne_lat"),
-        (x + F.col("s")).alias("ne_lon"),
+        (_west(F.col("cell_col")) + F.col("s")).alias("ne_lon"),
     )
+
+
+def cells_of_points(points: DataFrame, regions: DataFrame, cell_m: float = 10.0) -> DataFrame:
+    """``points (lat, lon, ...)`` with ``file_name, line_no, cell_index`` of each grid cell that holds them, borders included.
+
+    Only whole regions are indexed.  The row and the column follow from the
+    distance to the region's corner; their neighbours are tried too, for
+    points on a border, so a point has at most four cells in a region.
+    """
+    dlat = _row_height(cell_m)
+    widest = 2 * dlat / F.cos(F.radians(F.greatest(F.abs("sw_lat"), F.abs("ne_lat"))))
+    items = regions.select(
+        (F.col("sw_lat") - 2 * dlat).alias("ix_min_lat"),
+        F.col("ne_lat").alias("ix_max_lat"),
+        F.col("sw_lon").alias("ix_min_lon"),
+        (F.col("ne_lon") + widest).alias("ix_max_lon"),
+        F.struct("file_name", "line_no", "ne_lat").alias("s"),
+    ).where("ix_max_lat > ix_min_lat and ix_max_lon > ix_min_lon")
+    lat, lon = F.col("lat"), F.col("lon")
+    near = spatial.CellIndex(items).candidates(points, lat, lon).select(*points.columns, F.explode("_cand").alias("_region"))
+    north = lambda row: F.col("_region.ne_lat") - row * dlat
+    around = lambda n: F.sequence(n.cast("int") - 1, n.cast("int") + 1)
+    rows = F.filter(around(F.floor((F.col("_region.ne_lat") - lat) / dlat)), lambda r: (north(r) - dlat <= lat) & (lat <= north(r)))
+    placed = near.select(*points.columns, "_region.file_name", "_region.line_no", F.explode(rows).alias("cell_row"))
+    grid = grid_rows(regions, cell_m).select("file_name", "line_no", "cell_row", "sw_lon", "s", "ncols", "first_index")
+    columns = F.filter(around(F.floor((lon - F.col("sw_lon")) / F.col("s"))), lambda c: (c >= 0) & (c < F.col("ncols")) & (_west(c) <= lon) & (lon <= _west(c) + F.col("s")))
+    found = placed.join(grid, ["file_name", "line_no", "cell_row"]).select("*", F.explode(columns).alias("cell_col"))
+    return found.select(*points.columns, "file_name", "line_no", (F.col("first_index") + F.col("cell_col")).cast("int").alias("cell_index"))

@@ -205,13 +205,19 @@ def clip_map_to_region(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Pair searches.
 
+# Covers rounding at the ends of the pieces of a long edge.
+ROUNDING_DEG = 1e-9
+
 
 def _segment_items(edges: DataFrame) -> DataFrame:
-    return edges.select(
-        F.least("lat1", "lat2").alias("ix_min_lat"),
-        F.greatest("lat1", "lat2").alias("ix_max_lat"),
-        F.least("lon1", "lon2").alias("ix_min_lon"),
-        F.greatest("lon1", "lon2").alias("ix_max_lon"),
+    """Edges as index items: a long one in pieces along its line, so that it meets only what lies near the line."""
+    span = F.greatest(F.abs(F.col("lat2") - F.col("lat1")), F.abs(F.col("lon2") - F.col("lon1")))
+    pieces = F.greatest(F.ceil(span / (2 * spatial.BASE_CELL_DEG)), F.lit(1)).cast("int")
+    cut = edges.withColumn("_n", pieces).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    at = lambda c, i: F.col(f"{c}1") + (F.col(f"{c}2") - F.col(f"{c}1")) * (i / F.col("_n"))
+    ends = {c: (at(c, F.col("_i")), at(c, F.col("_i") + 1)) for c in ("lat", "lon")}
+    return cut.select(
+        *(x for c in ends for x in ((F.least(*ends[c]) - ROUNDING_DEG).alias(f"ix_min_{c}"), (F.greatest(*ends[c]) + ROUNDING_DEG).alias(f"ix_max_{c}"))),
         F.struct("file_name", "line_no", "edge_id", "v1_id", "v2_id", "lat1", "lon1", "lat2", "lon2").alias("s"),
     )
 
@@ -293,21 +299,8 @@ def nearest_edge(spark: SparkSession, data_dir: str, max_m: float = 1000.0) -> D
 def grid_cell_of_point(spark: SparkSession, data_dir: str, cell_m: float = 10.0) -> DataFrame:
     """Message positions assigned to the 10 m cells tiled over rest areas."""
     inp = Inputs(spark, data_dir)
-    cells = roads.build_grid(shapes.load_grids(inp.map_lines(REST_AREAS)), cell_m)
-    items = cells.select(
-        F.col("sw_lat").alias("ix_min_lat"),
-        F.col("ne_lat").alias("ix_max_lat"),
-        F.col("sw_lon").alias("ix_min_lon"),
-        F.col("ne_lon").alias("ix_max_lon"),
-        F.struct("file_name", "line_no", "cell_index", "sw_lat", "sw_lon", "ne_lat", "ne_lon").alias("s"),
-    )
-    index = spatial.CellIndex(items)
-    la, lo = F.col("lat"), F.col("lon")
-    c = index.candidates(_points(inp), la, lo, out="_cand")
-    inside = F.filter(
-        F.col("_cand"), lambda s: (s["sw_lat"] <= la) & (la <= s["ne_lat"]) & (s["sw_lon"] <= lo) & (lo <= s["ne_lon"])
-    )
-    return c.select(*KEY, F.explode(inside).alias("s")).select(*KEY, "s.file_name", "s.line_no", "s.cell_index")
+    regions = shapes.load_grids(inp.map_lines(REST_AREAS))
+    return roads.cells_of_points(_points(inp).select(*KEY, "lat", "lon"), regions, cell_m).drop("lat", "lon")
 
 
 # DuckDB statements of load_circles and load_grids: fields split on commas and trimmed of

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,7 @@ from roadveil.session import spread
 
 KEY = ["topic_partition", "msg_offset"]
 FULL = "full"
-# Secret used by the keyed id query when the session sets none.
 SECRET_CONF = "roadveil.redaction.secret"
-DEMO_SECRET = "roadveil-demo-secret"
 # Member names audited for leaks in raw and published documents.
 FIND_NAMES = ["originIp", "timeOffset", "lights", "events", "doNotUse2", "doNotUse4", "status"]
 LEAK_NAMES = ["timeOffset", "latOffset", "lonOffset", "lights", "events", "doNotUse2", "doNotUse4", "status", "originIp", "angle"]
@@ -62,9 +61,16 @@ def redact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edited(rows, _id_plan(F.col("redacted_id")), [F.col("redacted_id")])
 
 
+def session_secret(spark: SparkSession) -> str:
+    """The secret that the session sets; one without gets a random secret, which is the same until the session ends."""
+    if not spark.conf.get(SECRET_CONF, None):
+        spark.conf.set(SECRET_CONF, secrets.token_hex(32))
+    return spark.conf.get(SECRET_CONF)
+
+
 def redact_ids_keyed(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Ids replaced by an HMAC of a secret and the record position (reproducible)."""
-    secret = secret or spark.conf.get(SECRET_CONF, DEMO_SECRET)
+    secret = secret or session_secret(spark)
     rows = _valid(Inputs(spark, data_dir)).withColumn(
         "redacted_id", redact.keyed_id(secret, F.col("topic"), F.col("topic_partition"), F.col("msg_offset"))
     )
@@ -204,19 +210,18 @@ def sanitized(inp: Inputs, pol: Policy, df: DataFrame | None = None, keep: list[
 
 
 def _member_values(text: Column, name: str) -> Column:
-    """Raw JSON texts of the values of every member ``name`` in compact JSON."""
+    """Raw JSON texts of the values of every member ``name`` in compact JSON; empty for objects and arrays, which may hold the name again."""
     key = re.escape(json.dumps(name))
-    value = r'("(?:[^"\\]++|\\.)*+"|[^,}\]]*)'
+    value = r'("(?:[^"\\]++|\\.)*+"|[^,{}\[\]]*)'
     return F.regexp_extract_all(text, F.lit("[{,]" + key + ":" + value), 1)
 
 
 def leak_audit_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the published documents that should be gone or blank."""
     pub = sanitize_batch(spark, data_dir)
-    text = F.to_json(F.try_parse_json(F.col("value")))
     aggs = []
     for i, n in enumerate(LEAK_NAMES):
-        vals = _member_values(text, n)
+        vals = _member_values(F.col("value"), n)
         nonblank = F.exists(
             vals,
             lambda v: (v.startswith('"') & (v != '""'))

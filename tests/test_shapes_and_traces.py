@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from roadveil.operators import roads, traces
-from roadveil.sources import shapes
+from roadveil.sources import legacy, shapes
 
 # Made-up map lines covering valid shapes and every reject reason.
 LINES = [
@@ -135,3 +135,11 @@ def test_csv_lines_with_wide_numbers_stay(spark):
     lines = [(str(i), i, f"a,b,c,d,12,1,2,40.5,-83.1,{elev},{speed},90") for i, (elev, speed) in enumerate([("250.5", "10"), ("123456789012.5", "10"), ("1", "9" * 40), ("x", "1")])]
     got = {r.line_no: (r.elev_i, r.speed_i, r.heading_i) for r in ingest_csv_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string")).collect()}
     assert got == {0: (2505, 500, 7200), 1: (None, 500, 7200), 2: (10, None, 7200)}
+
+
+def test_csv_ids_of_any_length(spark):
+    """Made-up log lines."""
+    ids = ["0", "-255", "+0016", "999999999999999999", "1000000000000000000", "340282366920938463463374607431768211456", "-" + "9" * 60]
+    lines = [("log.csv", i, f"a,b,c,d,{x},1,2,45.5,-80.5,10,5,90") for i, x in enumerate(ids)]
+    got = {r.line_no: r.vehicle_id for r in legacy.ingest_csv_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()}
+    assert got == {i: f"{abs(int(x)):X}" for i, x in enumerate(ids)}
