@@ -15,8 +15,8 @@ STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-#: Leading digits of a digest that tell most texts without a copy; there are at most 16**5 of them to broadcast.
-PREFIX = 5
+#: Repeated digests whose hashes are broadcast, at most, so that texts without a copy aren't shuffled.
+MOST_HASHES = 2_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -80,8 +80,10 @@ def exact_duplicates(docs: DataFrame, digest: Column | None = None, id_col: str
     groups = state.select("key.digest", F.col("value.max").alias("keep"), F.col("value.count").alias("n"))
 
     hit = stored(groups.where("n > 1").select("digest", "keep"), "hit")
-    prefix = F.substring("digest", 1, PREFIX).alias("prefix")
-    likely = placed.withColumn("prefix", prefix).join(F.broadcast(hit.select(prefix).distinct()), "prefix", "left_semi").drop("prefix")
+    likely = placed
+    if hit.count() <= MOST_HASHES:
+        hashed = F.xxhash64("digest").alias("hash")
+        likely = placed.withColumn("hash", hashed).join(F.broadcast(hit.select(hashed)), "hash", "left_semi").drop("hash")
     members = stored(likely.join(hit, "digest"), "members")
     is_kept = F.col("document") == F.col("keep")
     originals = members.where(is_kept).select("digest", F.col("text").alias("original"))

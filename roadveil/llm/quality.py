@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from roadveil.llm.storage import sampled, stored
 from roadveil.llm.wordhash import covered, windows, word_hashes
 
-#: What the forest looks at: square roots of shares among characters, lines and words, and the mean word length.
+#: What the forest looks at: square roots of shares among characters, lines and words, and the mean word length L as
+#: L / (L + LONG_WORD).  All lie between 0 and 1, so one extreme document can't stretch the range that splits are drawn from.
 FEATURES = ["symbols", "capitals", "exclamations", "repeated_lines", "repeated_words", "words_like_the_one_before", "word_length"]
 #: Characters, words and lines added to each text's own before taking shares, so that one capital in a short text means little.
 PAD, PAD_WORDS, PAD_LINES = 100, 20, 5
+LONG_WORD = 10
 #: The share of good documents at either end of a statistic that does not count as its usual range.
 TAIL = 0.001
 #: Scores are compared in steps of one over this.
@@ -54,7 +56,8 @@ def text_statistics(data: bytes) -> tuple[list[int], list[float]]:
     n_same = int((words[1:] == words[:-1]).sum())
     shares = [count(x) / (chars + PAD) for x in (SYMBOLS, CAPITALS, EXCLAMATIONS)]
     shares += [n_dup / (len(lines) + PAD_LINES), n_repeat / (n + PAD_WORDS), n_same / (n + PAD_WORDS)]
-    return [n, chars, count(SYMBOLS), n_dup, n_repeat], [*(x**0.5 for x in shares), (chars + PAD) / (n + PAD_WORDS)]
+    length = (chars + PAD) / (n + PAD_WORDS)
+    return [n, chars, count(SYMBOLS), n_dup, n_repeat], [*(x**0.5 for x in shares), length / (length + LONG_WORD)]
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

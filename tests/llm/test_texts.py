@@ -38,6 +38,21 @@ def test_quality_rejects_repeated_lines_and_stutter(spark):
     assert not any(got[i].base_failed for i in range(len(texts) - len(stutter), len(texts)))
 
 
+def test_one_extreme_document_hides_no_other(spark):
+    # All texts are made up for this test.
+    rng = np.random.default_rng(5)
+    words = ["river", "stone", "apple", "window", "garden", "letter", "house", "street", "walked", "slowly", "under", "bright"]
+    good = [". ".join(" ".join(rng.choice(words, 9)).capitalize() for _ in range(4)) for _ in range(300)]
+    signs = [" ### ".join(rng.choice(words, 12)) for _ in range(20)]
+    long_words = [" ".join("".join(rng.choice(list("aeioulnrst"), n)) for _ in range(40)) for n in (20, 40, 100, 400)]
+    texts = [*good, *signs, *long_words, "x" * 1_200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.where(f"doc_id < {len(good) + len(signs)}").select("doc_id", (F.col("doc_id") < len(good)).cast("int").alias("quality"))
+    kept = {r.doc_id for r in quality.judge_quality(docs, labels).where("kept").collect()}
+    assert len(kept) >= 0.99 * len(good) and max(kept) < len(good)
+    assert quality.judge_quality(docs.limit(0), labels).isEmpty()
+
+
 def test_rejection_score_counts_all_labelled_rows(spark, monkeypatch):
     # The texts are made up for this test.
     seen = []
@@ -142,6 +157,31 @@ def test_urls():
     assert urls.split_url("HTTP://A.Com/en/x?q#f") == ("a.com", "/en/x") and urls.split_url("a.com/x") == urls.split_url(None) == ("", "")
 
 
+def test_url_verdicts_by_plain_rules(spark):
+    """Made-up addresses, with odd ones, repeated ones and a vocabulary of their own."""
+    allow, block = ["com/", "www.example.com/en/"], ["example.com/en/", "net/es/", "net/fr/"]
+    hosts = ["a.com", "EXAMPLE.com", "www.example.com", "m.example.com", "x.net", "net", "badexample.com", "b.org", "casino-x.org", "odd-gift.org"]
+    addresses = [f"https://{h}{p}" for h in hosts for p in ("", "/", "/en", "/en/a?b", "/es/", "/fr/x#y", "?/en/", "/zebra/odd")]
+    addresses += [None, "", "no address", "://", "https://a.com/en/", "https://a.com/en/"]
+
+    def plain(url, rejects):
+        rest = (url or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+        host = host.lower()
+        fits = [r for r in [*allow, *block] if ("." + host).endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        rule = max(fits, key=len, default=None)
+        return host, path, rule, "block" if rule in block or (rule is None and rejects(url or "")) else "allow"
+
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string").selectExpr("*", "'x' as host", "1 as rule")
+    own = spark.createDataFrame([("Zebra", 1), ("odd", 1), ("odd", None), ("gift", 1), ("", 2), (None, 2)], "term string, weight int")
+    word = lambda w, url: re.search(rf"(?<![a-z0-9]){w}(?![a-z0-9])", url.lower()) is not None
+    for terms, rejects in ((None, lambda u: word("casino", u)), (own, lambda u: sum(word(w, u) for w in ("zebra", "odd", "gift")) > 1), (own.limit(0), lambda u: False)):
+        got = {r.page_id: tuple(r)[1:] for r in urls.judge_urls(pages, allow, block, terms=terms).collect()}
+        assert got == {i: plain(u, rejects) for i, u in enumerate(addresses)}
+    assert urls.judge_urls(pages.limit(0), allow, block).isEmpty()
+
+
 def test_conversations_come_back(spark):
     rows = [(1, 2, "user", "</s>[INST] <\\s> ok"), (1, 1, "user", None), (1, 3, "assistant", "<|im_end|>\n<"), (1, 4, "tool a\n", "["), (None, None, None, "x")]
     out = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).withColumn("text", chat.training_text(F.col("segments")))
