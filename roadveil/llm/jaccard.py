@@ -139,6 +139,16 @@ def link_classes(tree: SignatureTree, similarity: float, other: SignatureTree |
     return classes
 
 
+def hub_links(entries: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all sets of each bucket, from rows of a ``set`` and the smallest set ``a`` of one of its buckets.
+
+    A set is linked to the smallest of its hubs only, and that one to the others.  Sets that share many
+    buckets share most hubs too, so large groups of near copies need few links beyond one for each set.
+    """
+    least = entries.groupBy("set").agg(F.min("a").alias("a"), F.collect_set("a").alias("hubs"))
+    return least.select("a", F.explode(F.array_union("hubs", F.array("set"))).alias("b")).where("a < b").distinct()
+
+
 def similar_documents(
     docs: DataFrame, words_each: int = 5, similarity: float = 0.8, block: int = BLOCK, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -177,7 +187,7 @@ def similar_documents(
     classes = sets.where("n > 0").groupBy("set", "check").agg(F.min("id").alias("first"), F.min(F.struct("row", "buckets")).alias("one"))
     entries = classes.select("set", F.explode("one.buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z").drop("z")
-    near = stored(entries.join(hubs, "bucket").where("a < set").select("a", F.col("set").alias("b")).distinct(), "near")
+    near = stored(hub_links(entries.join(hubs, "bucket")), "near")
     around = component_labels(near).select(F.col("v").alias("set"), F.col("label").alias("around"))
 
     members = stored(classes.select("set", "check", F.col("one.row").alias("row")).join(around, "set"), "members")
