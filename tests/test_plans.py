@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from roadveil.functions.geo import EARTH_RADIUS_M
 from roadveil.operators import fence as fence_ops
-from roadveil.operators import spatial
+from roadveil.operators import messages, spatial
 from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs
+from roadveil.sources import legacy
 
 SPATIAL = [
     message_jobs.geofence_flag,
@@ -53,6 +54,20 @@ def test_document_parsed_once(spark, sf0001, job, nested, again):
     assert plan.count("parseJson") == 1 + nested + again
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_archive_is_converted_once(spark):
+    """What comes after the conversion reads its text and does not repeat it."""
+    archive = spark.createDataFrame([(1, '{"coreData": {"id": "A1"}}')], "archive_id long, value string")
+    circle = spark.createDataFrame([(1, 39.0, -105.0, 50.0)], "circle_id long, lat double, lon double, radius_m double")
+    fence = fence_ops.Fence(fence_ops.with_extents(fence_ops.circles(circle)))
+    checked = messages.with_checks(legacy.migrate_archive(archive).select("archive_id", "value"))
+    plan = optimized(fence.flag(checked, None, when=messages.reaches_geofence((0.0, 40.0))).select("archive_id", "value", "in_fence"))
+    assert len(re.findall("(?i)structstojson|to_json", plan)) == 1
+
+
 def _in_circle(lat, lon, c):
     p1, p2 = math.radians(lat), math.radians(c[0])
     dl = math.radians(c[1]) - math.radians(lon)
