@@ -408,13 +408,17 @@ def serialize(doc: Column) -> Column:
 
 
 def member_names_present(doc: Column, names: list[str]) -> list[Column]:
-    """Per name, whether some object at any depth has a member of that name.
+    """Per name, whether some object at any depth has a member of that name."""
+    return member_names_in(serialize(doc), names)
+
+
+def member_names_in(text: Column, names: list[str]) -> list[Column]:
+    """:func:`member_names_present` of a document that is already serialized.
 
     Compact JSON of the variant has every member key right after ``{`` or
     ``,`` and right before ``":``; a quote inside a string value is always
     escaped, so the two markers match keys only.
     """
-    text = F.to_json(doc)
     out = []
     for n in names:
         token = json.dumps(n)

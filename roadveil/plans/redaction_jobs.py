@@ -153,8 +153,8 @@ def find_field(spark: SparkSession, data_dir: str, names: list[str] | None = Non
     names = names or FIND_NAMES
     df = messages.with_document(Inputs(spark, data_dir).feed)
     doc = F.col(messages.DOC)
-    objs = messages.keep_where(df, doc.isNotNull() & V.is_object(doc))
-    present = redact.member_names_present(doc, names)
+    objs = messages.keep_where(df, doc.isNotNull() & V.is_object(doc)).select(*KEY, redact.serialize(doc).alias("_text"))
+    present = redact.member_names_in(F.col("_text"), names)
     found = F.filter(
         F.array(*[F.when(p, F.lit(n)) for n, p in zip(names, present)]), lambda x: x.isNotNull()
     )

@@ -68,6 +68,11 @@ def test_archive_is_converted_once(spark):
     assert len(re.findall("(?i)structstojson|to_json", plan)) == 1
 
 
+def test_searched_documents_are_serialized_once(spark, sf0001):
+    plan = optimized(redaction_jobs.find_field(spark, sf0001, ["status", "lights", "events"]))
+    assert len(re.findall("(?i)to_?json", plan)) == 1
+
+
 def _in_circle(lat, lon, c):
     p1, p2 = math.radians(lat), math.radians(c[0])
     dl = math.radians(c[1]) - math.radians(lon)
