@@ -436,10 +436,27 @@ def reached_nodes(doc: Column, segments: list[str]) -> Column:
     """All values that a dotted path reaches in a :func:`levelled` document, walking arrays at every step."""
     nodes = F.array(doc)
     for seg in segments:
-        nodes = F.flatten(F.transform(nodes, lambda n: F.when(V.is_nonempty_array(n), V.as_array(n)).otherwise(F.array(n))))
-        nodes = F.filter(F.transform(nodes, lambda n: V.member(n, seg)), lambda n: n.isNotNull())
+        nodes = members_of(nodes, seg)
     return nodes
 
 
+def members_of(nodes: Column, name: str) -> Column:
+    """The members ``name`` of an array of values and of the elements of those that are arrays."""
+    nodes = F.flatten(F.transform(nodes, lambda n: F.when(V.is_nonempty_array(n), V.as_array(n)).otherwise(F.array(n))))
+    return F.filter(F.transform(nodes, lambda n: V.member(n, name)), lambda n: n.isNotNull())
+
+
+def with_reached(df: DataFrame, paths: list[str]) -> tuple[DataFrame, list[Column]]:
+    """Add what each path reaches in the :func:`levelled` document, as :func:`reached_nodes`; steps that paths share are taken once."""
+    steps = {(): F.array(DOC)}
+    split = [tuple(p.split(".")) for p in paths]
+    for depth in range(1, max(map(len, split), default=0) + 1):
+        ends = dict.fromkeys(p[:depth] for p in split if len(p) >= depth)
+        names = {end: f"_reached{depth}_{i}" for i, end in enumerate(ends)}
+        df = df.select("*", *(members_of(steps[end[:-1]], end[-1]).alias(name) for end, name in names.items()))
+        steps |= {end: F.col(name) for end, name in names.items()}
+    return df, [steps[p] for p in split]
+
+
 def is_scalar(x: Column) -> Column:
     return ~_is_container(x)

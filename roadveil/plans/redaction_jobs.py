@@ -172,10 +172,9 @@ def path_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         inp.path_lists().where(F.col("path") != "").orderBy("list_name", "line_no").select("list_name", "line_no", "path").collect()
     )
     doc = F.col(messages.DOC)
-    valid = _valid(inp).withColumn(messages.DOC, redact.levelled(doc))
+    valid, reached = redact.with_reached(_valid(inp).select(redact.levelled(doc).alias(messages.DOC)), [r["path"] for r in lines])
     aggs = []
-    for i, r in enumerate(lines):
-        nodes = redact.reached_nodes(doc, r["path"].split("."))
+    for i, nodes in enumerate(reached):
         aggs.append(F.count_if(F.exists(nodes, redact.is_scalar)).alias(f"m{i}"))
         aggs.append(F.count_if(F.size(nodes) > 0).alias(f"r{i}"))
     if not lines:

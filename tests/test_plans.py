@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadveil.functions.geo import EARTH_RADIUS_M
 from roadveil.operators import fence as fence_ops
-from roadveil.operators import messages, spatial
+from roadveil.operators import messages, redact, spatial
 from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs
 from roadveil.sources import legacy
 
@@ -73,6 +73,14 @@ def test_searched_documents_are_serialized_once(spark, sf0001):
     assert len(re.findall("(?i)to_?json", plan)) == 1
 
 
+def test_shared_steps_of_paths_are_taken_once(spark):
+    docs = spark.createDataFrame([('{"a": [{"b": {"c": 1, "d": [2]}}]}',)], "value string")
+    rows, reached = redact.with_reached(messages.with_document(docs), ["a.b.c", "a.b.d", "a.x"])
+    found = rows.select(*(F.size(nodes) for nodes in reached))
+    assert tuple(found.first()) == (1, 1, 0)
+    assert optimized(found).count("['b']") == 1
+
+
 def _in_circle(lat, lon, c):
     p1, p2 = math.radians(lat), math.radians(c[0])
     dl = math.radians(c[1]) - math.radians(lon)
