@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from roadveil.operators import roads, spatial
+from roadveil.operators import nearby, roads, spatial
 from roadveil.plans import map_jobs
 from roadveil.plans.context import Inputs
 from roadveil.sources import shapes
@@ -44,3 +44,16 @@ def test_a_long_edge_meets_only_what_lies_near_it(spark):
     pairs = spatial.extent_pairs(spatial.CellIndex(items), items.withColumnRenamed("s", "a")).where("a.edge_id = 9999 and s.edge_id != 9999")
     near = {r.edge_id for r in pairs.select("s.edge_id").distinct().collect()}
     assert {i * 60 + i for i in range(60)} <= near and len(near) < 200
+
+
+def test_crowded_cells_are_split(spark):
+    """A thousand made-up edges within one base cell; a point still finds its nearest one, close by or not."""
+    at = lambda i: F.lit(39.0) + F.col("id") * 9e-6 + i * 1e-5
+    edges = spark.range(1000).select(F.col("id").alias("edge_id"), at(0).alias("lat1"), F.lit(-105.0).alias("lon1"), at(1).alias("lat2"), F.lit(-105.0).alias("lon2"))
+    index = nearby.EdgeIndex(edges, 400.0)
+    assert index.close.index.base_deg < spatial.BASE_CELL_DEG
+    points = spark.createDataFrame([(1, 39.0045003, -105.0001), (2, 38.9972, -105.0), (3, 38.99, -105.0)], "n int, lat double, lon double")
+    found = {r.n: r._nearest for r in index.nearest(points).collect()}
+    every = {r.n: min(r._near, default=None) for r in index.within(points).collect()}
+    assert found == every
+    assert found[1].distance_m < 10 and found[2].edge_id == 0 and found[3] is None
