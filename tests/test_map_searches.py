@@ -1,6 +1,7 @@
 """Searches over map shapes, compared with plain loops."""
 
 import math
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,22 @@ def test_crowded_cells_are_split(spark):
     every = {r.n: min(r._near, default=None) for r in index.within(points).collect()}
     assert found == every
     assert found[1].distance_m < 10 and found[2].edge_id == 0 and found[3] is None
+
+
+@contextmanager
+def no_broadcasts(spark):
+    """Any table that is sent through the driver fails the query."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_pieces_of_the_road_graph_stay_off_the_driver(spark):
+    """Two roads of 150 vertices each, made up, one numbered in jumps."""
+    roads_of = [[(7 * i) % 150 for i in range(150)], [1000 + i for i in range(150)]]
+    edges = spark.createDataFrame([pair for road in roads_of for pair in zip(road, road[1:])], "v1_id long, v2_id long")
+    with no_broadcasts(spark):
+        got = {tuple(r) for r in roads.connected_components(edges).collect()}
+    assert got == {(v, min(road), 150, 149) for road in roads_of for v in road}
