@@ -77,3 +77,13 @@ def test_pieces_of_the_road_graph_stay_off_the_driver(spark):
     with no_broadcasts(spark):
         got = {tuple(r) for r in roads.connected_components(edges).collect()}
     assert got == {(v, min(road), 150, 149) for road in roads_of for v in road}
+
+
+def test_equal_edges_stay_off_the_driver(spark):
+    """Three made-up edges, two of them the same stretch in both directions and one bit apart."""
+    lat = 38.5
+    rows = [(1, lat, -105.0, 38.6, -105.1), (2, 38.6, -105.1, math.nextafter(lat, 90), -105.0), (3, 38.7, -105.0, 38.8, -105.1)]
+    edges = spark.createDataFrame(rows, "edge_id long, lat1 double, lon1 double, lat2 double, lon2 double")
+    with no_broadcasts(spark):
+        got = sorted((r.copies, r.edge_ids) for r in roads.distinct_edges(edges).collect())
+    assert got == [(1, [3]), (2, [1, 2])]
