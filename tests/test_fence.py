@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadveil.functions.geo import EARTH_RADIUS_M
 from roadveil.operators import fence as fence_ops
-from roadveil.operators import messages
+from roadveil.operators import messages, spatial
 from roadveil.plans.context import Inputs
 
 
@@ -102,3 +102,14 @@ def test_edges_within_radius_equal_brute_force(spark, sf0001):
             if d <= 100.0
         )
         assert near == want
+
+
+def test_dense_maps_get_smaller_cells(spark):
+    """A hundred made-up circles on each side of a cell: a point meets few of them, and the flags stay right."""
+    step = spatial.BASE_CELL_DEG / 100
+    grid = spark.range(10_000).select("id", (40 + (F.col("id") % 100) * step).alias("lat"), (-105 + F.floor(F.col("id") / 100) * step).alias("lon"))
+    shapes = fence_ops.with_extents(fence_ops.circles(grid.select(F.col("id").alias("circle_id"), "lat", "lon", F.lit(3.0).alias("radius_m"))))
+    fence = fence_ops.Fence(shapes)
+    assert fence.index.grouped.agg(F.max(F.size("items"))).first()[0] < 1000
+    flags = fence.flag(grid.select("id", "lat", "lon").unionByName(grid.select("id", (F.col("lat") + step / 2).alias("lat"), "lon")), None)
+    assert {(r.in_fence, r["count"]) for r in flags.groupBy("in_fence").count().collect()} == {(True, 10_000), (False, 10_000)}
