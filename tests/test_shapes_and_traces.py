@@ -143,3 +143,11 @@ def test_csv_ids_of_any_length(spark):
     lines = [("log.csv", i, f"a,b,c,d,{x},1,2,45.5,-80.5,10,5,90") for i, x in enumerate(ids)]
     got = {r.line_no: r.vehicle_id for r in legacy.ingest_csv_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()}
     assert got == {i: f"{abs(int(x)):X}" for i, x in enumerate(ids)}
+
+
+def test_numbers_of_a_map_line_are_read_once(spark):
+    """One pattern for each of 8 decimals and the way id, two for each of 5 whole numbers, although checks and output both use them."""
+    lines = spark.createDataFrame([("m", "f", 2, "edge,1,1;40;-105:2;40.1;-105,way_type=a:way_id=7:way_type=b")], "map_name string, file_name string, line_no long, line string")
+    parsed = shapes.parse_shape_lines(lines)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 19
+    assert parsed.first().attributes == {"way_id": "7", "way_type": "b"}
