@@ -33,7 +33,7 @@ def _valid(inp: Inputs) -> DataFrame:
 
 
 def _edited(df: DataFrame, plan: redact.EditPlan, extra: list[Column] | None = None) -> DataFrame:
-    return df.select(*KEY, *(extra or []), redact.serialize(plan.compile(F.col(messages.DOC))).alias("value"))
+    return df.select(*KEY, *(extra or []), redact.serialize(plan.compile(F.col(messages.DOC), F.col("value"))).alias("value"))
 
 
 def scrub_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def redact_paths_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.when(F.lit(False), F.lit(""))
     for i, name in enumerate(names):
         plan = redact.add_paths(redact.EditPlan().mark_objects(redact.META).mark_objects(redact.CORE), inp.paths(name))
-        value = value.when(F.col("list_name") == name, redact.serialize(plan.compile(F.coalesce(f"_walked{i}", messages.DOC))))
+        value = value.when(F.col("list_name") == name, redact.serialize(plan.compile(F.coalesce(f"_walked{i}", messages.DOC), F.col("value"))))
     edited = rows.select("message_id", "list_name", value.alias("value"), scalars(F.to_json(messages.DOC)).alias("_before"))
     return edited.select("message_id", "list_name", "value", (F.col("_before") - scalars(F.col("value"))).alias("removed"))
 

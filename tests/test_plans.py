@@ -68,6 +68,12 @@ def test_archive_is_converted_once(spark):
     assert len(re.findall("(?i)structstojson|to_json", plan)) == 1
 
 
+def test_edited_documents_are_serialized_once(spark, sf0001):
+    """Besides the result, only levelled documents are written out: once before the edit and once after it."""
+    plan = optimized(redaction_jobs.scrub_metadata(spark, sf0001))
+    assert len(re.findall("(?i)to_?json", plan)) == 3
+
+
 def test_searched_documents_are_serialized_once(spark, sf0001):
     plan = optimized(redaction_jobs.find_field(spark, sf0001, ["status", "lights", "events"]))
     assert len(re.findall("(?i)to_?json", plan)) == 1
