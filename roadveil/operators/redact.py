@@ -175,23 +175,31 @@ def walked(texts: pd.Series, paths: pd.Series) -> pd.Series:
     return pd.Series([edited(t, p) for t, p in zip(texts, paths, strict=True)], dtype=object)
 
 
-def with_walked(df: DataFrame, paths: list[str], out: str) -> DataFrame:
-    """Add ``out``: the document with ``paths`` applied, where the name of a last segment lies in a member of that name, else NULL."""
+def with_walked(df: DataFrame, paths: list[str], out: str, text_col: str = "value") -> DataFrame:
+    """Add ``out``: the document with ``paths`` applied, where the name of a last segment lies in a member of that name, else NULL.
+
+    ``text_col`` holds the JSON that the document was parsed from.  It tells
+    which documents need a closer look, so that the others are not written out.
+    """
     paths = [p for p in paths if p]
     names = sorted({re.escape(p.split(".")[-1]) for p in paths} - set(SUBTREE_NAMES))
     if not names:
         return df.withColumn(out, F.lit(None).cast("variant"))
-    within = f'"({"|".join(names)})":[\\[{{].*"\\1":[\\[{{]'
-    rows = df.withColumn("_text", F.to_json(DOC))
+    text = F.col(text_col)
+    name = f'"({"|".join(names)})"\\s*:\\s*[\\[{{]'
+    within = f'(?s){name}.*"\\1"\\s*:\\s*[\\[{{]'
+    # A name may be written with escapes.
+    likely = text.rlike(within) | F.contains(text, F.lit("\\"))
+    rows = df.withColumn("_text", F.when(likely, F.to_json(DOC)))
     rows = rows.withColumn("_walked", walked(F.when(F.col("_text").rlike(within), F.col("_text")), F.lit(json.dumps(paths))))
     return rows.withColumn(out, F.try_parse_json("_walked")).drop("_text", "_walked")
 
 
-def reach_down(df: DataFrame, paths: list[str]) -> DataFrame:
+def reach_down(df: DataFrame, paths: list[str], text_col: str = "value") -> DataFrame:
     """The rows with their documents ready for an :class:`EditPlan` with ``paths``, at any depth."""
     if not any(paths):
         return df
-    return with_walked(df, paths, "_deep").withColumn(DOC, F.coalesce("_deep", DOC)).drop("_deep")
+    return with_walked(df, paths, "_deep", text_col).withColumn(DOC, F.coalesce("_deep", DOC)).drop("_deep")
 
 
 def _bind(x: Column, fn: Callable[[Column], Column]) -> Column:

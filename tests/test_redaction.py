@@ -182,6 +182,16 @@ def test_paths_go_all_the_way_down(spark):
     assert run_paths(spark, docs[:1], ["a"])[0] == {"a": {"a": {"a": {}}}}
 
 
+def test_source_text_tells_which_documents_to_level(spark):
+    """Made-up documents with white space between their brackets and names written with escapes."""
+    texts = ['{"a" : [ [ {"t" : 1, "k" : 2} ] , [] ]}', '{"\\u0061" : {"a" : {"a" : {"a" : 1}, "k" : 3}}}', '{"a": {"t": 1}, "b": ",["}']
+    paths = ["a.t", "a"]
+    rows = redact.reach_down(messages.with_document(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n long, value string")), paths)
+    plan = redact.add_paths(redact.EditPlan(), paths)
+    got = {r.n: json.loads(r.v) for r in rows.select("n", redact.serialize(plan.compile(F.col(messages.DOC), F.col("value"))).alias("v")).collect()}
+    assert got == {i: plain_walk_paths(json.loads(t), paths) for i, t in enumerate(texts)}
+
+
 def count_scalars(v):
     return sum(map(count_scalars, v.values() if isinstance(v, dict) else v)) if isinstance(v, dict | list) else 1
 
