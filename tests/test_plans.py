@@ -12,6 +12,7 @@ from roadveil.functions.geo import EARTH_RADIUS_M
 from roadveil.operators import fence as fence_ops
 from roadveil.operators import messages, redact, spatial
 from roadveil.plans import ingest_jobs, map_jobs, message_jobs, redaction_jobs
+from roadveil.session import spread
 from roadveil.sources import legacy
 
 SPATIAL = [
@@ -74,6 +75,13 @@ def test_edited_documents_are_serialized_once(spark, sf0001):
     assert len(re.findall("(?i)to_?json", plan)) == 3
 
 
+def test_rows_are_dealt_without_a_sort(spark):
+    """Dealing rows in turn would hold all that a task reads in memory."""
+    rows = spread(spark.range(100).coalesce(1))
+    assert rows.count() == 100
+    assert "hashpartitioning" in rows._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_searched_documents_are_serialized_once(spark, sf0001):
     plan = optimized(redaction_jobs.find_field(spark, sf0001, ["status", "lights", "events"]))
     assert len(re.findall("(?i)to_?json", plan)) == 1
