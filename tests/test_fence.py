@@ -113,3 +113,13 @@ def test_dense_maps_get_smaller_cells(spark):
     assert fence.index.grouped.agg(F.max(F.size("items"))).first()[0] < 1000
     flags = fence.flag(grid.select("id", "lat", "lon").unionByName(grid.select("id", (F.col("lat") + step / 2).alias("lat"), "lon")), None)
     assert {(r.in_fence, r["count"]) for r in flags.groupBy("in_fence").count().collect()} == {(True, 10_000), (False, 10_000)}
+
+
+def test_points_inside_any_shape_of_each_map(spark):
+    """Each place once per map that holds it, without gathering the shapes of a cell into one row."""
+    circles = spark.createDataFrame([(1, 39.0, -105.0, 50.0, "a"), (2, 39.0, -105.0, 90.0, "a"), (3, 39.0, -105.001, 90.0, "b"), (4, 10.0, 20.0, 900000.0, "b")], "circle_id long, lat double, lon double, radius_m double, map string")
+    tagged = fence_ops.with_extents(fence_ops.circles(circles)).join(circles.select(F.col("circle_id").cast("string").alias("shape_id"), "map"), "shape_id")
+    points = spark.createDataFrame([(39.0, -105.0), (39.0, -105.0), (39.0, -105.0005), (39.0, -105.0015), (39.1, -105.0), (12.0, 22.0), (None, -105.0)], "lat double, lon double")
+    got = fence_ops.inside_any(points, tagged, "map")
+    assert sorted(tuple(r) for r in got.collect()) == [(12.0, 22.0, "b"), (39.0, -105.0015, "b"), (39.0, -105.0005, "a"), (39.0, -105.0005, "b"), (39.0, -105.0, "a"), (39.0, -105.0, "b")]
+    assert "collect_" not in got._jdf.queryExecution().optimizedPlan().toString()
