@@ -140,3 +140,12 @@ def test_random_fences_match_brute_force(spark, circles, boxes, points):
             b[0] <= la <= b[0] + b[2] and b[1] <= lo <= b[1] + b[3] for b in boxes
         )
         assert got[i] == want, (la, lo)
+
+
+def test_checks_copy_no_object_out_of_a_valid_document(spark):
+    """A member that has to be an object is copied only where none was found."""
+    plan = optimized(messages.validate(spark.createDataFrame([("{}",)], "value string")).select("disposition"))
+    for path in ("$['metadata']", "$['payload']", "$['payload']['data']"):
+        copied = [m.start() for m in re.finditer(re.escape(f", {path}, VariantType"), plan)]
+        assert copied
+        assert all(f", {path}, StructField" in plan[max(0, at - 250) : at] for at in copied)
