@@ -99,6 +99,21 @@ def test_map_switch(spark, sf001):
     assert {(r.cell_lat, r.cell_lon): (r.gained, r.lost, r.gained_vehicles) for r in fence_review.map_switch_impact(spark, sf001).collect()} == want != {}
 
 
+def in_cache(lines):
+    """Whether every partition of the cached table below ``lines`` is stored."""
+    return lines._jdf.queryExecution().withCachedData().collectLeaves().apply(0).cacheBuilder().isCachedColumnBuffersLoaded()
+
+
+@pytest.mark.parametrize("job", [fence_review.map_switch_impact])
+def test_maps_are_parsed_before_several_scans_read_them(spark, sf0001, tmp_path, monkeypatch, job):
+    tables = tmp_path / "tables"  # a path of its own, so that no other test has filled its cache
+    tables.symlink_to(sf0001)
+    ready, build = [], fence_ops.build_fence
+    monkeypatch.setattr(fence_ops, "build_fence", lambda parsed, extension_m: ready.append(in_cache(parsed)) or build(parsed, extension_m))
+    job(spark, str(tables))
+    assert ready == [True, True]
+
+
 def test_index_stats(spark, sf001):
     inp = Inputs(spark, sf001)
     entries, counts = defaultdict(Counter), Counter()
