@@ -104,7 +104,7 @@ def in_cache(lines):
     return lines._jdf.queryExecution().withCachedData().collectLeaves().apply(0).cacheBuilder().isCachedColumnBuffersLoaded()
 
 
-@pytest.mark.parametrize("job", [fence_review.map_switch_impact])
+@pytest.mark.parametrize("job", [fence_review.map_switch_impact, fence_review.fence_index_stats])
 def test_maps_are_parsed_before_several_scans_read_them(spark, sf0001, tmp_path, monkeypatch, job):
     tables = tmp_path / "tables"  # a path of its own, so that no other test has filled its cache
     tables.symlink_to(sf0001)
@@ -132,6 +132,14 @@ def test_index_stats(spark, sf001):
     assert set(map(tuple, fence_review.fence_index_stats(spark, sf001).collect())) == want
 
 
+def test_index_stats_of_odd_extents(spark):
+    """Made-up extents: one comes twice, one has no map, one has no place."""
+    rows = [("m", 0.001, 0.002, 0.001, 0.002)] * 2 + [("m", 0.001, 0.009, 0.001, 0.002), (None, 0.001, 0.001, 0.001, 0.001), ("m", None, None, None, None)]
+    fence = spark.createDataFrame(rows, "map_name string, min_lat double, max_lat double, min_lon double, max_lon double")
+    got = {tuple(r) for r in fence_review.index_stats(fence, (3000, 10000)).collect()}
+    assert got == {("m", 3000, 0, 2, 1, 2, 2, 0), ("m", 3000, 2, 1, 1, 1, 1, 0), (None, 3000, 0, 1, 1, 1, 1, 0), ("m", 10000, 0, 3, 1, 3, 3, 0), (None, 10000, 0, 1, 1, 1, 1, 0)}
+
+
 def test_linkable_vehicles(spark):
     """Made-up sightings: two vehicles meet in one cell and hour, one is also seen alone, one has no position."""
     rows = [("a", 39.001, -105.0, 0), ("a", 39.001, -105.0, 0), ("b", 39.009, -104.991, 3599), ("b", 39.009, -104.991, 3600), ("c", None, -105.0, 5)]
